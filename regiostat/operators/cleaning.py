@@ -17,7 +17,6 @@ from regiostat.functions.numbers import (
     parse_locale_number, truncate_to_long, with_locale_numbers,
 )
 from regiostat.functions.text import cell, is_header_cells, strip_ws
-from regiostat.operators.util import broadcast_if_small
 from regiostat.schemas import (
     AMOUNTS, CLEAN_PROVINCE_COLUMNS, CLEAN_REGENCY_COLUMNS, COUNTS, MEASURES,
     PROVINCE_EXTRAS,
@@ -59,10 +58,11 @@ def remap_ids(df: DataFrame, remap: DataFrame, col: str = "source_id",
               out: str = "province_id") -> DataFrame:
     """Partial recode of ``col`` through (from_id, to_id); unlisted ids map to themselves.
 
-    The recode table is joined with a size-checked broadcast.
+    The recode table is small by nature (one row per scraped source); Spark
+    broadcasts it when its estimated size is under the broadcast threshold
+    and adaptive execution re-checks that with runtime sizes.
     """
-    table = broadcast_if_small(remap.select(F.col("from_id").alias("__from"),
-                                            F.col("to_id").alias("__to")))
+    table = remap.select(F.col("from_id").alias("__from"), F.col("to_id").alias("__to"))
     return (df.join(table, F.col(col) == F.col("__from"), "left")
             .withColumn(out, F.coalesce(F.col("__to"), F.col(col)))
             .drop("__from", "__to"))
@@ -126,11 +126,13 @@ def type_regency_rows(winners: DataFrame, geo_lookup: DataFrame) -> DataFrame:
     """Type the winning rows and attach coordinates by (source id, regency_no).
 
     The lookup is keyed by the source id as scraped, before the remap; a miss
-    gives (0.0, 0.0) and geo_matched false.
+    gives (0.0, 0.0) and geo_matched false. The join runs after the
+    reduction to one row per region, so it touches regions, not raw rows;
+    a lookup over the broadcast threshold is joined by shuffle instead.
     """
-    geo = broadcast_if_small(geo_lookup.select(
+    geo = geo_lookup.select(
         F.col("province_id").alias("__gsrc"), F.col("regency_no").alias("__gno"),
-        F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon")))
+        F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon"))
     named = winners.withColumn("regency_name", strip_ws(cell("cells", 1)))
     typed = with_typed_measures(named).select(
         "province_id", "regency_no", "regency_name", *MEASURES, "source_id", "scraped_at")
@@ -166,9 +168,9 @@ def clean_provinces(raw: DataFrame, geo_lookup: DataFrame) -> CleanResult:
     named = winners.withColumn("province_name", strip_ws(cell("cells", 1)))
     typed = with_typed_measures(named, extras=PROVINCE_EXTRAS).select(
         "province_id", "province_name", *MEASURES, *PROVINCE_EXTRAS)
-    geo = broadcast_if_small(geo_lookup.select(
+    geo = geo_lookup.select(
         F.col("province_id").alias("__gid"),
-        F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon")))
+        F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon"))
     joined = typed.join(geo, F.col("province_id") == F.col("__gid"), "left")
     clean = joined.select(
         *[c for c in CLEAN_PROVINCE_COLUMNS[:-3]],

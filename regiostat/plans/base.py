@@ -34,6 +34,16 @@ def clean_province_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_provinces(raw, province_geo(spark, root)).clean
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where one plan reads a derived table many times (scaler, passes,
+    scores): the cleaning runs once, the lineage is cut, and a lost executor
+    re-reads the written table instead of recomputing it.
+    """
+    return df.checkpoint(eager=True)
+
+
 def store_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "store_regencies")
 
