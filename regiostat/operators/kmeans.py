@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiostat.session import ensure_checkpoint_dir
+
 MAX_ITER = 300
 TOL = 1e-4
 N_INIT = 10
@@ -83,6 +85,7 @@ def prepare_points(points: DataFrame, cols: list[str], key_cols: list[str]) -> D
     """
     pts = points.select(F.xxhash64(*key_cols).alias("rid"),
                         *[F.col(c).cast("double").alias(c) for c in cols])
+    ensure_checkpoint_dir(points.sparkSession)
     pts = pts.checkpoint(eager=True)
     return pts.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -33,9 +33,9 @@ def find_knee(curves: DataFrame, x: str, y: str, by: list[str] | None = None) ->
         F.min(x).over(whole).alias("__x0"), F.max(x).over(whole).alias("__x1"),
         F.min(y).over(whole).cast("double").alias("__y0"),
         F.max(y).over(whole).cast("double").alias("__y1"))
-    xs = (F.col("__x") - F.col("__x0")) / (F.col("__x1") - F.col("__x0"))
-    ys = (F.col("__y") - F.col("__y0")) / (F.col("__y1") - F.col("__y0"))
-    step = F.lit(SENSITIVITY) / (F.col("__n") - 1)
+    xs = F.try_divide(F.col("__x") - F.col("__x0"), F.col("__x1") - F.col("__x0"))
+    ys = F.try_divide(F.col("__y") - F.col("__y0"), F.col("__y1") - F.col("__y0"))
+    step = F.try_divide(F.lit(SENSITIVITY), F.col("__n") - 1)
     w = Window.partitionBy(*grp).orderBy("__x")
     curve = scaled.withColumn("__d", F.bround(F.lit(1.0) - ys - xs, D_PLACES))
     curve = curve.withColumn("__prev", F.lag("__d").over(w)).withColumn("__next", F.lead("__d").over(w))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import zero_if_missing
+from regiostat.session import ensure_checkpoint_dir
 
 # Quartile probabilities of the descriptive summary.
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -43,6 +44,7 @@ def exact_quantiles(long_df: DataFrame, probs: dict[str, float], group: str = "m
     a reliable checkpoint, so both passes over it see the same partitions even
     if an executor is lost in between.
     """
+    ensure_checkpoint_dir(long_df.sparkSession)
     ordered = (
         long_df.select(group, value).withColumn("__tb", F.rand(17))
         .repartitionByRange(group, value, "__tb")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stage tables.
 
     Jobs write intermediate tables and streaming state below it, so that a
-    lost executor never loses work that only lived on its local disk.
+    lost executor never loses work that only lived on its local disk. On a
+    cluster the setting must name shared storage; only a local session
+    without one gets a scratch folder of its own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -37,12 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own disk is the cluster's.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="regiostat-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for checkpoints")
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`checkpoint_root`)."""
+    checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
