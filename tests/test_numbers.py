@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import parse_locale_number, round_half_even, with_locale_numbers
 
-NBSP = " "
+NBSP = "\u00a0"
 CASES = [
     ("Rp 1.234.567", 1234567.0), (f"Rp{NBSP}1.234,50", 1234.5), ("1.234", 1234.0),
     ("-1.500", -1500.0), ("0.125", 125.0), ("12.5", 12.5), ("1.2345", 1.2345),

@@ -4,7 +4,7 @@ from regiostat.functions.text import fold_upper, is_header_cells, like_contains_
 
 
 def test_strip_and_fold(spark):
-    rows = [("  Kota Alfa ",), ("\tKOTA  ALFA ",), ("straße",)]
+    rows = [("  Kota Alfa\u00a0",), ("\tKOTA  ALFA ",), ("straße",)]
     df = spark.createDataFrame(rows, "t string")
     out = df.select(strip_ws("t").alias("s"), fold_upper("t").alias("u")).collect()
     assert [r.s for r in out] == ["Kota Alfa", "KOTA  ALFA", "straße"]
