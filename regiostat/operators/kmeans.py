@@ -1,14 +1,14 @@
 """Euclidean k-means on Spark: k-means++ seeding, Lloyd passes, best of n starts.
 
-Every (k, start) candidate advances in the same pass over the points. A
-pass is one Arrow-batched ``mapInArrow`` over the partitions: each task
-computes distances to all candidate centres with NumPy and emits per
-(candidate, cluster) sums, counts and costs; a ``groupBy`` merges them.
-Only centroid-sized statistics reach the driver, so the number of points is
-bounded by the cluster, not by one machine. Seeding draws each new centre
-with probability proportional to the squared distance, as a weighted
-minimum race keyed by a hash of the point, so it is reproducible and needs
-one pass per seeded centre.
+Every (k, start) candidate is first seeded (k-means++) and converged on a
+bounded, reproducible sample, one task per group of candidates. Then all
+candidates advance together on the full points: a pass is one
+Arrow-batched ``mapInArrow`` over the partitions, where each task computes
+distances to all candidate centres with NumPy and emits per (candidate,
+cluster) sums, counts and costs, and a ``groupBy`` merges them. Only
+centroid-sized statistics reach the driver, so the number of points is
+bounded by the cluster, not by one machine; starting from the sample fit,
+the full data usually needs only a few passes.
 """
 
 from __future__ import annotations
@@ -16,18 +16,21 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.session import ensure_checkpoint_dir
+from regiostat.session import stage_table
 
 MAX_ITER = 300
 TOL = 1e-4
 N_INIT = 10
 SEED = 42
+# Points of the in-memory sample every candidate is seeded and first converged on.
+SAMPLE_ROWS = 20_000
 # Changes of a centre below this (squared) are float noise of re-ordered sums.
 _STILL = 1e-20
 
@@ -47,24 +50,6 @@ class Candidate:
     history: list = field(default_factory=list)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    # SplitMix64 finaliser: a well-spread 64-bit hash of 64-bit inputs.
-    x = x.astype(np.uint64, copy=True)
-    x ^= x >> np.uint64(30)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
-
-
-def _uniform(rid: np.ndarray, seed: int, cand: int, step: int) -> np.ndarray:
-    salt = np.uint64((seed * 1_000_003 + cand * 7919 + step * 104_729) & 0xFFFFFFFFFFFFFFFF)
-    with np.errstate(over="ignore"):
-        h = _mix(_mix(rid.astype(np.int64).view(np.uint64)) ^ salt)
-    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-
 def _matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
     return np.column_stack([
         batch.column(i + 1).to_numpy(zero_copy_only=False).astype(np.float64) for i in range(d)
@@ -79,57 +64,81 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
 def prepare_points(points: DataFrame, cols: list[str], key_cols: list[str]) -> DataFrame:
     """(rid, features...) with a reproducible row hash, materialised once.
 
-    The points are written with a reliable checkpoint (the lineage is cut,
-    a lost executor does not recompute the cleaning) and kept in memory or
-    disk for the many passes that follow.
+    The points are written once as a stage table (the lineage is cut, a
+    lost executor re-reads the table instead of recomputing the cleaning)
+    and kept in memory or on disk for the passes that follow.
     """
     pts = points.select(F.xxhash64(*key_cols).alias("rid"),
                         *[F.col(c).cast("double").alias(c) for c in cols])
-    ensure_checkpoint_dir(points.sparkSession)
-    pts = pts.checkpoint(eager=True)
-    return pts.persist(StorageLevel.MEMORY_AND_DISK)
+    return stage_table(pts, "kmeans-points").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _local_fit(x: np.ndarray, k: int, rng: np.random.Generator, max_iter: int,
+               tol_abs: float) -> np.ndarray | None:
+    """k-means++ seeding and Lloyd steps on an in-memory sample (one task)."""
+    n = len(x)
+    if n == 0:
+        return None
+    centers = [x[rng.integers(n)]]
+    d2 = ((x - centers[0]) ** 2).sum(1)
+    for _ in range(1, k):
+        total = d2.sum()
+        if total <= 0:
+            return None
+        i = int(rng.choice(n, p=d2 / total))
+        centers.append(x[i])
+        d2 = np.minimum(d2, ((x - x[i]) ** 2).sum(1))
+    c = np.array(centers)
+    for _ in range(max_iter):
+        lab = _sq_dist(x, c).argmin(1)
+        new = c.copy()
+        for j in range(k):
+            members = x[lab == j]
+            if len(members):
+                new[j] = members.mean(0)
+        shift = float(((new - c) ** 2).sum())
+        c = new
+        if shift <= tol_abs:
+            break
+    return c
 
 
-def _seed_pass(pts: DataFrame, d: int, chosen: dict[int, np.ndarray], seed: int,
-               step: int) -> dict[int, np.ndarray]:
-    cands = sorted(chosen)
-    schema = T.StructType([T.StructField("cand", T.IntegerType()),
-                           T.StructField("key", T.DoubleType())]
-                          + [T.StructField(f"x{i}", T.DoubleType()) for i in range(d)])
+def _sample_starts(pts: DataFrame, cols: list[str], cands: list["Candidate"], seed: int,
+                   max_iter: int, tol_abs: float, sample_rows: int) -> dict[int, np.ndarray]:
+    """Seed and converge every candidate on a bounded, reproducible sample.
 
-    def run(batches):
-        best = {c: (np.inf, None) for c in cands}
-        for b in batches:
-            if not b.num_rows:
-                continue
-            x = _matrix(b, d)
-            rid = b.column(0).to_numpy(zero_copy_only=False)
-            for c in cands:
-                u = _uniform(rid, seed, c, step)
-                e = -np.log(u)
-                centers = chosen[c]
-                if centers is None or len(centers) == 0:
-                    key = e
-                else:
-                    w = _sq_dist(x, centers).min(1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(w > 0, e / np.where(w > 0, w, 1.0), np.inf)
-                i = int(np.argmin(key))
-                if key[i] < best[c][0]:
-                    best[c] = (float(key[i]), x[i])
-        out = [(c, k, p) for c, (k, p) in best.items() if p is not None]
-        if out:
-            cols = [pa.array([o[0] for o in out], pa.int32()), pa.array([o[1] for o in out])]
-            cols += [pa.array([float(o[2][i]) for o in out]) for i in range(d)]
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
-                [("cand", pa.int32()), ("key", pa.float64())]
-                + [(f"x{i}", pa.float64()) for i in range(d)]))
-
-    picked = (pts.mapInArrow(run, schema).groupBy("cand")
-              .agg(F.min_by(F.array(*[F.col(f"x{i}") for i in range(d)]), F.col("key")).alias("p"),
-                   F.min("key").alias("key"))
-              .collect())
-    return {r.cand: np.array(r.p, dtype=np.float64) for r in picked if np.isfinite(r.key)}
+    The sample is the sample_rows points with the smallest hash of their row
+    id (a per-task top-k, then one small merge), collected under an explicit
+    bound. Candidates are spread over tasks; each seeds with k-means++ and
+    runs Lloyd steps on the sample with NumPy. When the table has at most
+    sample_rows points the sample is the whole table.
+    """
+    from regiostat.operators.util import collect_bounded
+
+    rows = collect_bounded(
+        pts.orderBy(F.xxhash64("rid", F.lit(seed)), "rid").limit(sample_rows),
+        sample_rows, "k-means sample")
+    x = np.array([[r[c] for c in cols] for r in rows], dtype=np.float64).reshape(len(rows), len(cols))
+    spark = pts.sparkSession
+    table = spark.createDataFrame([(c.cand, c.k) for c in cands], "cand int, k int")
+    table = table.repartition(max(1, min(len(cands), spark.sparkContext.defaultParallelism)))
+    d = len(cols)
+
+    def fit(frames):
+        for frame in frames:
+            out = []
+            for cand, k in zip(frame["cand"], frame["k"]):
+                rng = np.random.default_rng([seed, int(cand)])
+                c = _local_fit(x, int(k), rng, max_iter, tol_abs)
+                if c is not None:
+                    out += [(int(cand), j, *map(float, c[j])) for j in range(len(c))]
+            yield pd.DataFrame(out, columns=["cand", "cluster"] + [f"c{i}" for i in range(d)])
+
+    schema = "cand int, cluster int, " + ", ".join(f"c{i} double" for i in range(d))
+    found: dict[int, list] = {}
+    for r in sorted(table.mapInPandas(fit, schema).collect(), key=lambda r: (r.cand, r.cluster)):
+        found.setdefault(r.cand, []).append([r[f"c{i}"] for i in range(d)])
+    return {cand: np.array(v) for cand, v in found.items()}
 
 
 def _lloyd_pass(pts: DataFrame, d: int, centers: dict[int, np.ndarray]) -> dict:
@@ -195,23 +204,21 @@ def _tolerance(pts: DataFrame, cols: list[str], tol: float) -> float:
 
 
 def fit_candidates(pts: DataFrame, cols: list[str], ks: list[int], n_init: int = N_INIT,
-                   seed: int = SEED, max_iter: int = MAX_ITER, tol: float = TOL) -> list[Candidate]:
-    """Seed and run every (k, start) candidate to convergence; return them all."""
+                   seed: int = SEED, max_iter: int = MAX_ITER, tol: float = TOL,
+                   sample_rows: int = SAMPLE_ROWS) -> list[Candidate]:
+    """Run every (k, start) candidate to convergence on the full points; return them all.
+
+    Candidates start from their sample fit (see :func:`_sample_starts`) and
+    then take full-data Lloyd passes, all candidates in the same pass, until
+    each moves less than the tolerance (tol times the mean feature variance).
+    """
     d = len(cols)
     cands = [Candidate(i, k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(n_init))]
-    chosen: dict[int, list] = {c.cand: [] for c in cands}
-    for step in range(max(ks)):
-        active = {c.cand: (np.array(chosen[c.cand]) if chosen[c.cand] else None)
-                  for c in cands if c.k > step}
-        if not active:
-            break
-        picks = _seed_pass(pts, d, active, seed, step)
-        for cid, p in picks.items():
-            chosen[cid].append(p)
+    tol_abs = _tolerance(pts, cols, tol)
+    starts = _sample_starts(pts, cols, cands, seed, max_iter, tol_abs, sample_rows)
     for c in cands:
-        c.centers = np.array(chosen[c.cand]) if chosen[c.cand] else np.zeros((0, d))
+        c.centers = starts.get(c.cand, np.zeros((0, d)))
         c.state = "run" if len(c.centers) == c.k else "short"
-    tol_abs = _tolerance(pts, cols, tol)
     while True:
         live = [c for c in cands if c.state in ("run", "final")]
         if not live:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import zero_if_missing
-from regiostat.session import ensure_checkpoint_dir
+from regiostat.session import stage_table
 
 # Quartile probabilities of the descriptive summary.
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -40,19 +40,17 @@ def exact_quantiles(long_df: DataFrame, probs: dict[str, float], group: str = "m
                     value: str = "value") -> DataFrame:
     """Per group, the value at position (n - 1) * q of the sorted values, interpolated.
 
-    Returns (group, name, quantile) rows. The sorted order is materialised with
-    a reliable checkpoint, so both passes over it see the same partitions even
-    if an executor is lost in between.
+    Returns (group, name, quantile) rows. Each value's partition and place in
+    its sorted partition are written once to a stage table, so both passes
+    over it see the same numbering even if an executor is lost in between.
     """
-    ensure_checkpoint_dir(long_df.sparkSession)
-    ordered = (
+    ordered = stage_table(
         long_df.select(group, value).withColumn("__tb", F.rand(17))
         .repartitionByRange(group, value, "__tb")
         .sortWithinPartitions(group, value, "__tb")
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
-        .drop("__tb")
-    ).checkpoint(eager=True)
+        .drop("__tb"), "sorted-values")
 
     blocks = ordered.groupBy("__pid", group).agg(
         F.count(F.lit(1)).alias("__c"), F.min("__local").alias("__start"))

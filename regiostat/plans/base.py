@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators.cleaning import clean_provinces, clean_regencies
-from regiostat.session import ensure_checkpoint_dir
+from regiostat.session import stage_table
 from regiostat.sources.geo import geo_provinces_lookup, geo_regencies_lookup
 from regiostat.sources.tables import read_optional_table, read_table
 
@@ -42,8 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     scores): the cleaning runs once, the lineage is cut, and a lost executor
     re-reads the written table instead of recomputing it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stage_table(df, "table")
 
 
 def store_table(spark: SparkSession, root: str) -> DataFrame:

@@ -58,3 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the input only
+    once, and the read-back table has file statistics, so later joins can
+    be sized (and broadcast) from real numbers.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
