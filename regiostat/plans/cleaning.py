@@ -10,9 +10,9 @@ from regiostat.functions.numbers import parse_locale_number
 from regiostat.functions.text import cell, fold_upper, strip_ws
 from regiostat.operators import cleaning as ops
 from regiostat.plans.base import (
-    clean_province_table, clean_regency_table, province_geo, regency_geo, serving_id,
-    valid_regency_no,
+    clean_regency_table, province_geo, regency_geo, serving_id, valid_regency_no,
 )
+from regiostat.session import scratch_path
 from regiostat.sources.tables import read_table
 
 
@@ -87,10 +87,17 @@ def dedupe_scraped_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_provinces(spark: SparkSession, root: str) -> DataFrame:
-    """The clean province table."""
-    return clean_province_table(spark, root)
+    """The clean province table, written with its quarantine and read back."""
+    from regiostat.plans.jobs import write_clean_provinces
+
+    return write_clean_provinces(spark, root, scratch_path(spark, "clean"))
 
 
 def clean_regencies(spark: SparkSession, root: str) -> DataFrame:
-    """The clean region table that all segment and serving jobs read."""
-    return clean_regency_table(spark, root)
+    """The clean region table that all segment and serving jobs read.
+
+    Written with its quarantine of short rows, and returned as read back.
+    """
+    from regiostat.plans.jobs import write_clean_regencies
+
+    return write_clean_regencies(spark, root, scratch_path(spark, "clean"))

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.operators.ingest import first_headers, first_occurrences
+from regiostat.operators.ingest import first_headers
 from regiostat.sources.html_tables import page_rows
 from regiostat.sources.tables import read_table
 
 
 def ingest_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Raw table rows of each source and scrape day, repeats across pages removed."""
-    return first_occurrences(page_rows(read_table(spark, root, "page_snapshots")))
+    """Raw table rows of each source and scrape day, repeats across pages removed.
+
+    Runs the ingest stage (raw rows written per source, with the source
+    headers beside them) and returns the rows read back.
+    """
+    from regiostat.plans.jobs import write_ingest
+    from regiostat.session import scratch_path
+
+    return write_ingest(spark, root, scratch_path(spark, "ingest"))
 
 
 def source_headers(spark: SparkSession, root: str) -> DataFrame:

@@ -59,8 +59,17 @@ def parse_reply_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interpret_replies(spark: SparkSession, root: str) -> DataFrame:
-    """The segment naming from the latest usable reply."""
-    return latest_usable(read_table(spark, root, "model_replies"))
+    """The segment naming from the latest usable reply.
+
+    Runs the interpretation stage: bad replies are written with their reason
+    (the job goes on), and the report text, the labels JSON and the
+    ai_report serving row are written beside the naming.
+    """
+    from regiostat.plans.jobs import write_interpretation
+    from regiostat.session import scratch_path
+
+    return write_interpretation(spark, root, scratch_path(spark, "interpret")).select(
+        "reply_id", "report", "labels")
 
 
 def serve_latest_report(spark: SparkSession, root: str) -> DataFrame:

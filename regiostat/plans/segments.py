@@ -38,6 +38,11 @@ def standardized_regions(spark: SparkSession, root: str):
     return clean, scaler, feat.standardize(clean, scaler, KEYS)
 
 
+def _source_path(df: DataFrame) -> str | None:
+    files = df.inputFiles()
+    return files[0].rsplit("/", 1)[0] if files else None
+
+
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Ten-value feature vector of every current region."""
     return feat.assemble_features(clean_regency_table(spark, root), KEYS)
@@ -49,8 +54,10 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_scaler(spark: SparkSession, root: str) -> DataFrame:
-    """The fitted scaler: feature, position, mean, std and n."""
-    return standardized_regions(spark, root)[1].to_frame(spark)
+    """The fitted scaler (feature, position, mean, std, n), saved as the model's scaler."""
+    path = scratch_path(spark, "model")
+    standardized_regions(spark, root)[1].to_frame(spark).coalesce(1).write.parquet(f"{path}/scaler")
+    return spark.read.parquet(f"{path}/scaler")
 
 
 @dataclass
@@ -65,6 +72,7 @@ class Segmentation:
     standardized: DataFrame
     labels: DataFrame
     n: int
+    clean_path: str | None = None
 
 
 def elbow_curve(pts: DataFrame, ks: list[int], n_init: int = km.N_INIT, seed: int = km.SEED):
@@ -92,7 +100,7 @@ def segment(spark: SparkSession, root: str, override: int | None = None,
     centers = km.sort_centers(km.polish(pts, SCALED, start))
     label, _ = km.nearest_center(SCALED, centers)
     labels = std.select(*KEYS, label.alias("cluster_label"))
-    return Segmentation(scaler, curve, k, source, centers, std, labels, scaler.n)
+    return Segmentation(scaler, curve, k, source, centers, std, labels, scaler.n, _source_path(clean))
 
 
 def elbow_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +151,7 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = FALLBACK_K) -> DataFrame
     pts = km.prepare_points(std, SCALED, KEYS)
     best = km.best_per_k(km.fit_candidates(pts, SCALED, [k]))
     centers = km.sort_centers(km.polish(pts, SCALED, best[k].centers))
+    SegmentModel(scaler, list(range(len(centers))), centers).save(spark, scratch_path(spark, "model"))
     return _fit_rows(std, centers)
 
 
@@ -170,8 +179,16 @@ def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_regencies(spark: SparkSession, root: str, override: int | None = None) -> DataFrame:
-    """Cluster label of every current region, k from the elbow's knee."""
-    return segment(spark, root, override=override).labels
+    """Cluster label of every current region, k from the elbow's knee.
+
+    Runs the segmentation stage, which writes the scaled features, the elbow
+    curve, the run metadata, the model and the labelled regions, and returns
+    the labels read back from what it wrote.
+    """
+    from regiostat.plans.jobs import write_segmentation
+
+    labelled = write_segmentation(spark, root, scratch_path(spark, "segment"), override)
+    return labelled.select(*KEYS, F.col("cluster_label").cast("int"))
 
 
 def label_new_regencies(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from regiostat.plans.base import (
     clean_province_table, clean_regency_table, materialize, serving_id, store_table,
     valid_regency_no,
 )
-from regiostat.plans.evaluation import evaluate_segments, flatten
+from regiostat.plans.evaluation import flatten, segment_scores
 from regiostat.plans.segments import segment
 from regiostat.schemas import COUNTS, SERVING_REGENCY_COLUMNS
 from regiostat.session import scratch_path
@@ -84,7 +84,7 @@ def serve_summary(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("__one", F.lit(1))
     provinces = serving_provinces(spark, root).agg(
         F.count(F.lit(1)).alias("total_provinces")).withColumn("__one", F.lit(1))
-    metrics = flatten(evaluate_segments(spark, root)).agg(
+    metrics = flatten(segment_scores(spark, root)).agg(
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("metrics")
     ).withColumn("__one", F.lit(1))
     return provinces.join(totals, "__one").join(metrics, "__one").select(
