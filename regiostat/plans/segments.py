@@ -6,7 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiostat.operators import features as feat
@@ -113,7 +113,6 @@ def elbow_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def size_curves(clean: DataFrame) -> DataFrame:
     """Per province with at least 3 regions: x = rank by cooperatives, y = cooperatives."""
-    from pyspark.sql import Window
     w_all = Window.partitionBy("province_id")
     w = Window.partitionBy("province_id").orderBy(F.col("jumlah_koperasi").desc(), "regency_no")
     return (clean.select("province_id", "regency_no", "jumlah_koperasi")
@@ -139,10 +138,10 @@ def _fit_rows(std: DataFrame, centers: np.ndarray) -> DataFrame:
     label, dist = km.nearest_center(SCALED, centers)
     lab = std.select(label.alias("cluster"), (dist * dist).alias("__d2"), *SCALED)
     per = lab.groupBy("cluster").agg(F.array(*[F.avg(c) for c in SCALED]).alias("centroid"),
-                                     F.count(F.lit(1)).alias("size"))
-    total = lab.agg(F.sum("__d2").alias("inertia")).withColumn("__one", F.lit(1))
-    return (per.withColumn("__one", F.lit(1)).join(total, "__one")
-            .select(F.col("cluster").cast("int"), "centroid", "size", "inertia"))
+                                     F.count(F.lit(1)).alias("size"), F.sum("__d2").alias("__w"))
+    # k rows: the total over them is a window over the cluster rows only.
+    return per.select(F.col("cluster").cast("int"), "centroid", "size",
+                      F.sum("__w").over(Window.partitionBy()).alias("inertia"))
 
 
 def kmeans_fit(spark: SparkSession, root: str, k: int = FALLBACK_K) -> DataFrame:

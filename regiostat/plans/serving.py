@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regiostat.functions.numbers import round_half_away
 from regiostat.operators import serving as ops
 from regiostat.operators.ranking import top_k
+from regiostat.operators.util import combine_single_rows
 from regiostat.plans.base import (
     clean_province_table, clean_regency_table, materialize, serving_id, store_table,
     valid_regency_no,
@@ -81,13 +82,11 @@ def serve_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("koperasi_npwp"), F.lit(0)).alias("total_npwp"),
         F.coalesce(F.sum("koperasi_rat"), F.lit(0)).alias("total_rat"),
         F.coalesce(F.sum("nilai_transaksi"), F.lit(0.0)).alias("total_nilai_transaksi"),
-    ).withColumn("__one", F.lit(1))
-    provinces = serving_provinces(spark, root).agg(
-        F.count(F.lit(1)).alias("total_provinces")).withColumn("__one", F.lit(1))
+    )
+    provinces = serving_provinces(spark, root).agg(F.count(F.lit(1)).alias("total_provinces"))
     metrics = flatten(segment_scores(spark, root)).agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("metrics")
-    ).withColumn("__one", F.lit(1))
-    return provinces.join(totals, "__one").join(metrics, "__one").select(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("metrics"))
+    return combine_single_rows(provinces, totals, metrics).select(
         "total_provinces", "total_regencies", "total_koperasi", "total_nib", "total_npwp",
         "total_rat", "total_nilai_transaksi", "metrics")
 
