@@ -5,22 +5,29 @@ Exact quantiles are found without gathering a column in one task: the
 global rank is its partition's offset plus its place in the sorted
 partition, and only the rows at the wanted ranks are kept. A random
 tie-break spreads a value repeated by a third of the rows over many
-partitions. The approximate variant reads a reproducible hash sample of
-bounded size instead of every row.
+partitions. Interpolation between the two neighbouring ranks follows
+NumPy's linear rule. The approximate variant reads a reproducible hash
+sample of bounded size instead of every row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiostat.functions.numbers import zero_if_missing
+from regiostat.operators.util import collect_bounded
 from regiostat.session import stage_table
 
 # Quartile probabilities of the descriptive summary.
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 # Expected rows per measure read by the approximate quartiles.
 APPROX_SAMPLE_ROWS = 200_000
+# Most (partition, group) blocks of the sorted values whose counts are collected.
+MAX_BLOCKS = 1_000_000
 _LOCAL_BITS = (1 << 33) - 1
 
 
@@ -31,19 +38,17 @@ def long_measures(df: DataFrame, cols: list[str], keys: list[str] | None = None)
     return df.select(*(keys or []), F.inline(entries))
 
 
-def _lerp(a: F.Column, b: F.Column, t: F.Column) -> F.Column:
-    # Linear interpolation between neighbours, written as NumPy's percentile does.
-    return F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-
-
 def exact_quantiles(long_df: DataFrame, probs: dict[str, float], group: str = "measure",
                     value: str = "value") -> DataFrame:
     """Per group, the value at position (n - 1) * q of the sorted values, interpolated.
 
-    Returns (group, name, quantile) rows. Each value's partition and place in
-    its sorted partition are written once to a stage table, so both passes
-    over it see the same numbering even if an executor is lost in between.
+    Returns (group, name, q) rows. Each value's partition and place in its
+    sorted partition are written once to a stage table, so both passes over
+    it see the same numbering even if an executor is lost in between. Only
+    per-(partition, group) counts (bounded by partitions times groups) and
+    the handful of values at the wanted ranks reach the driver.
     """
+    spark = long_df.sparkSession
     ordered = stage_table(
         long_df.select(group, value).withColumn("__tb", F.rand(17))
         .repartitionByRange(group, value, "__tb")
@@ -51,34 +56,47 @@ def exact_quantiles(long_df: DataFrame, probs: dict[str, float], group: str = "m
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
         .drop("__tb"), "sorted-values")
-
-    blocks = ordered.groupBy("__pid", group).agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__local").alias("__start"))
-    before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("__before", F.coalesce(F.sum("__c").over(before), F.lit(0)))
-    totals = blocks.groupBy(group).agg(F.sum("__c").alias("__n"))
-
-    targets = totals.select(
-        group, F.explode(F.map_entries(F.create_map(
-            *[x for k, q in probs.items() for x in (F.lit(k), F.lit(q))]))).alias("__p"))
-    targets = targets.join(totals, group).select(
-        group, F.col("__p.key").alias("name"),
-        ((F.col("__n") - 1) * F.col("__p.value")).alias("__pos"))
-    targets = targets.select(
-        group, "name", F.floor("__pos").alias("__lo"), F.ceil("__pos").alias("__hi"),
-        (F.col("__pos") - F.floor("__pos")).alias("__frac"))
-    wanted = targets.select(group, F.explode(F.array("__lo", "__hi")).alias("__rank")).distinct()
-
-    ranked = ordered.join(F.broadcast(offsets.select("__pid", group, "__before", "__start")),
-                          ["__pid", group])
-    ranked = ranked.select(
-        group, value,
-        (F.col("__before") + F.col("__local") - F.col("__start")).alias("__rank"))
-    picked = ranked.join(F.broadcast(wanted), [group, "__rank"])
-    lo = picked.select(group, F.col("__rank").alias("__lo"), F.col(value).alias("__a"))
-    hi = picked.select(group, F.col("__rank").alias("__hi"), F.col(value).alias("__b"))
-    return (targets.join(lo, [group, "__lo"]).join(hi, [group, "__hi"])
-            .select(group, "name", _lerp(F.col("__a"), F.col("__b"), F.col("__frac")).alias("q")))
+    blocks = collect_bounded(
+        ordered.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("c"),
+                                            F.min("__local").alias("start")),
+        MAX_BLOCKS, "sorted value blocks")
+    per_group: dict = {}
+    for b in sorted(blocks, key=lambda r: (r[group], r["__pid"])):
+        per_group.setdefault(b[group], []).append((b["__pid"], b["start"], b["c"]))
+
+    def locate(g, rank):
+        before = 0
+        for pid, start, c in per_group[g]:
+            if rank < before + c:
+                return pid, start + rank - before
+            before += c
+        raise IndexError(rank)
+
+    wanted, plan = set(), []
+    for g, parts in per_group.items():
+        n = sum(c for _, _, c in parts)
+        for name, q in probs.items():
+            pos = (n - 1) * q
+            lo, hi = math.floor(pos), math.ceil(pos)
+            a, b = locate(g, lo), locate(g, hi)
+            wanted.update({(g, *a), (g, *b)})
+            plan.append((g, name, a, b, pos - lo))
+    schema = T.StructType([long_df.schema[group], T.StructField("name", T.StringType()),
+                           T.StructField("q", T.DoubleType())])
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    key_schema = T.StructType([long_df.schema[group], T.StructField("__pid", T.IntegerType()),
+                               T.StructField("__local", T.LongType())])
+    keys = spark.createDataFrame(sorted(wanted), key_schema)
+    picked = ordered.join(F.broadcast(keys), [group, "__pid", "__local"], "left_semi")
+    values = {(r[group], r["__pid"], r["__local"]): r[value]
+              for r in collect_bounded(picked, max(1, len(wanted)), "quantile values")}
+    rows = []
+    for g, name, a, b, t in plan:
+        va, vb = values[(g, *a)], values[(g, *b)]
+        q = vb - (vb - va) * (1.0 - t) if t >= 0.5 else va + (vb - va) * t
+        rows.append((g, name, float(q)))
+    return spark.createDataFrame(rows, schema)
 
 
 def sampled_quantiles(long_df: DataFrame, probs: dict[str, float], key_cols: list[str],
@@ -109,25 +127,25 @@ def describe(df: DataFrame, cols: list[str], approximate: bool = False,
              key_cols: list[str] | None = None) -> DataFrame:
     """One row per measure: count, mean, sample std, min, p25, median, p75, max.
 
-    Null or NaN values are read as 0. The moments come from one global
-    aggregate (partial sums per task, then one tiny merge); the quartiles
-    from :func:`exact_quantiles` or, when ``approximate``, from
+    Null or NaN values are read as 0. The (measure, value) rows are written
+    once to a stage table, so the upstream plan (the cleaning of the raw
+    rows) runs once however many passes follow. The moments are a grouped
+    aggregate with partial sums per task; the quartiles come from
+    :func:`exact_quantiles` or, when ``approximate``, from
     :func:`sampled_quantiles`. Empty input gives count 0 and nulls.
     """
-    vals = {c: zero_if_missing(c) for c in cols}
-    moments = df.agg(*[x for c, v in vals.items() for x in (
-        F.count(F.lit(1)).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-        F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-        F.max(v).alias(f"{c}__max"))])
-    stats = moments.select(F.inline(F.array(*[F.struct(
-        F.lit(c).alias("measure"), F.col(f"{c}__count").alias("count"),
-        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-        F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max")) for c in cols])))
-    long_df = long_measures(df, cols, key_cols if approximate else None)
+    spark = df.sparkSession
+    long_df = stage_table(long_measures(df, cols, key_cols if approximate else None), "measures")
+    moments = long_df.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max"))
     if approximate:
         quants = sampled_quantiles(long_df, QUARTILES, key_cols or [])
     else:
         quants = exact_quantiles(long_df, QUARTILES)
     wide_q = quants.groupBy("measure").pivot("name", list(QUARTILES)).agg(F.first("q"))
-    return (stats.join(wide_q, "measure", "left")
-            .select("measure", "count", "mean", "std", "min", "p25", "median", "p75", "max"))
+    names = spark.createDataFrame([(c,) for c in cols], "measure string")
+    return (names.join(moments, "measure", "left").join(wide_q, "measure", "left")
+            .select("measure", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
+                    "p25", "median", "p75", "max"))
