@@ -65,12 +65,12 @@ def write_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 def write_profile(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The profile document (JSON) with top lists and descriptive statistics beside it."""
     from regiostat.plans import profile as prof
-    from regiostat.plans.base import clean_province_table, clean_regency_table
+    from regiostat.plans.base import clean_province_table, clean_regency_table, materialize
 
-    summary = prof.profile_document(spark, root)
+    provinces = materialize(clean_province_table(spark, root))
+    regencies = materialize(clean_regency_table(spark, root))
+    summary = prof.summary_document(provinces, regencies)
     summary.coalesce(1).write.mode("overwrite").json(f"{out}/profile_metrics")
-    provinces = clean_province_table(spark, root)
-    regencies = clean_regency_table(spark, root)
     prof.top_provinces(provinces).write.mode("overwrite").parquet(f"{out}/top_provinces")
     prof.top_regencies(regencies, "jumlah_koperasi").write.mode("overwrite").parquet(
         f"{out}/top_regencies_koperasi")
@@ -106,13 +106,17 @@ def write_segmentation(spark: SparkSession, root: str, out: str,
 def write_evaluation(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The metrics document, cluster profile and sizes, and the projection."""
     from regiostat.plans import evaluation as ev
-    from regiostat.plans.segments import pca_projection
+    from regiostat.plans.base import clean_regency_table, labelled_regions, materialize, store_labels
+    from regiostat.plans.segments import projection
 
-    metrics = ev.segment_scores(spark, root)
+    clean = materialize(clean_regency_table(spark, root))
+    labels = store_labels(spark, root)
+    rows = labelled_regions(clean, labels)
+    metrics = ev.segment_metrics(ev.standardized_labelled(rows))
     metrics.coalesce(1).write.mode("overwrite").json(f"{out}/clustering_metrics")
-    ev.cluster_profile(spark, root).write.mode("overwrite").parquet(f"{out}/cluster_profile")
-    ev.cluster_sizes(spark, root).write.mode("overwrite").parquet(f"{out}/cluster_sizes")
-    pca_projection(spark, root).write.mode("overwrite").parquet(f"{out}/pca_projection")
+    ev.profile(rows).write.mode("overwrite").parquet(f"{out}/cluster_profile")
+    ev.sizes(rows).write.mode("overwrite").parquet(f"{out}/cluster_sizes")
+    projection(clean, labels).write.mode("overwrite").parquet(f"{out}/pca_projection")
     return spark.read.schema(metrics.schema).json(f"{out}/clustering_metrics")
 
 

@@ -220,10 +220,15 @@ def label_new_regencies(spark: SparkSession, root: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     """First two principal components of every current region, with its store label."""
-    _, _, std = standardized_regions(spark, root)
+    clean = materialize(clean_regency_table(spark, root))
+    return projection(clean, store_labels(spark, root))
+
+
+def projection(clean: DataFrame, labels: DataFrame) -> DataFrame:
+    """Standardize ``clean``, project on the top two axes, attach the store label."""
+    std = feat.standardize(clean, feat.fit_scaler(clean), KEYS)
     mean, axes = principal_axes(std, SCALED, 2)
     proj = std.select(*KEYS, project(SCALED, mean, axes[0]).alias("pca1"),
                       project(SCALED, mean, axes[1]).alias("pca2"))
-    labels = store_labels(spark, root)
     return (proj.join(labels, (serving_id() == F.col("__store_id")) & valid_regency_no(), "left")
             .select(*KEYS, "pca1", "pca2", F.col("cluster_label").cast("int")))
