@@ -46,13 +46,27 @@ def reply_ok(envelope) -> Column:
     return F.coalesce(_col(envelope)["success"], F.lit(False))
 
 
-def reply_text(envelope) -> Column:
-    """First non-empty of choices[0].message.content, response and text, when ok."""
+# Where the answer text can sit in the reply, in the order it is looked for.
+TEXT_PATHS = ["$.result.choices[0].message.content", "$.result.response", "$.result.text"]
+
+
+def _is_json_string(body: str, path: str) -> Column:
+    # The parsed value's own JSON type; a body the variant parser rejects
+    # (for example one with a repeated key) keeps the envelope's reading.
+    kind = F.expr(f"schema_of_variant(variant_get(try_parse_json({body}), '{path}'))")
+    return F.coalesce(kind == F.lit("STRING"), F.expr(f"try_parse_json({body}) IS NULL"))
+
+
+def reply_text(envelope, body: str = "body") -> Column:
+    """First non-empty string of choices[0].message.content, response and text, when ok.
+
+    A number or object in one of those places is not answer text.
+    """
     env = _col(envelope)
     res = env["result"]
-    content = F.get(res["choices"], 0)["message"]["content"]
-    text = F.coalesce(F.nullif(content, F.lit("")), F.nullif(res["response"], F.lit("")),
-                      F.nullif(res["text"], F.lit("")))
+    values = [F.get(res["choices"], 0)["message"]["content"], res["response"], res["text"]]
+    text = F.coalesce(*[F.when(_is_json_string(body, p), F.nullif(v, F.lit("")))
+                        for v, p in zip(values, TEXT_PATHS)])
     return F.when(reply_ok(env), text)
 
 

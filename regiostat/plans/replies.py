@@ -13,9 +13,10 @@ from regiostat.sources.tables import read_table
 
 def reply_texts(replies: DataFrame) -> DataFrame:
     """(reply_id, requested_at, ok, text) for every reply."""
-    env = replies.select("reply_id", "requested_at", R.parse_envelope("body").alias("__env"))
+    env = replies.select("reply_id", "requested_at", "body",
+                         R.parse_envelope("body").alias("__env"))
     return env.select("reply_id", "requested_at", R.reply_ok("__env").alias("ok"),
-                      R.reply_text("__env").alias("text"))
+                      R.reply_text("__env", "body").alias("text"))
 
 
 def parsed_replies(replies: DataFrame) -> DataFrame:

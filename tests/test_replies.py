@@ -34,16 +34,21 @@ def test_reply_shapes_and_reasons(spark):
         _body("```json\n" + answer + "\n```"), _body("```\n{}\n```"), _body(raw_break),
         _body("{}"), _body("oops, {"), _body("[1, 2]"),
         json.dumps({"success": "true", "result": {"text": answer}}),
+        json.dumps({"success": True, "result": {"choices": [{"message": {"content": 5}}], "text": answer}}),
+        json.dumps({"success": True, "result": {"response": {"report": "x"}}}),
     ]
     df = _replies(spark, bodies)
     texts = {r.reply_id: (r.ok, r.text) for r in reply_texts(df).collect()}
     assert texts[1] == (True, answer) and texts[2] == (True, answer) and texts[3] == (True, answer)
     assert texts[4] == (False, None) and texts[5] == (True, None)
     assert texts[6] == (False, None) and texts[7] == (False, None) and texts[14] == (False, None)
+    # A number or an object where the text should be is not answer text.
+    assert texts[15] == (True, answer) and texts[16] == (True, None)
     got = {r.reply_id: r for r in parsed_replies(df).collect()}
     reasons = {k: v.reason for k, v in got.items()}
     assert reasons == {1: None, 2: None, 3: None, 4: "not ok", 5: "no text", 6: "not ok", 7: "not ok",
-                       8: None, 9: None, 10: None, 11: None, 12: "bad json", 13: "bad json", 14: "not ok"}
+                       8: None, 9: None, 10: None, 11: None, 12: "bad json", 13: "bad json", 14: "not ok",
+                       15: None, 16: "no text"}
     assert got[1].report == "# R\\nline"
     assert got[1].labels["0"].label_name == "Klaster 0 - Satu"
     assert got[1].labels["x1"].description is None
