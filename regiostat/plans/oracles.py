@@ -326,6 +326,57 @@ SERVE_REGENCY_COUNT_SQL = (
 )
 
 
+_SCORED = (
+    _LABELLED + ", st AS (SELECT " + ", ".join(
+        f"avg(coalesce(CAST({c} AS DOUBLE), 0.0)) AS m_{c}, stddev_pop(coalesce(CAST({c} AS DOUBLE), 0.0)) AS s_{c}"
+        for c in _FEATURES) + " FROM labelled), "
+    "pts AS (SELECT province_id, regency_no, cluster_label, ["
+    + ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE (coalesce(CAST({c} AS DOUBLE), 0.0) - m_{c}) / s_{c} END"
+                for c in _FEATURES)
+    + "] AS x FROM labelled, st), "
+    "cent AS (SELECT cluster_label, count(*) AS n, ["
+    + ", ".join(f"avg(x[{i + 1}])" for i in range(len(_FEATURES)))
+    + "] AS c FROM pts GROUP BY cluster_label), "
+    "overall AS (SELECT count(*) AS n, (SELECT count(*) FROM cent) AS k, ["
+    + ", ".join(f"avg(x[{i + 1}])" for i in range(len(_FEATURES))) + "] AS g FROM pts)"
+)
+
+CALINSKI_HARABASZ_SCORE_SQL = (
+    "WITH " + CLEAN_REGENCIES_CTE + ", " + _SCORED + ", "
+    "w AS (SELECT sum(pow(list_distance(p.x, c.c), 2)) AS within FROM pts p JOIN cent c USING (cluster_label)), "
+    "b AS (SELECT sum(c.n * pow(list_distance(c.c, g.g), 2)) AS between FROM cent c, overall g) "
+    "SELECT CASE WHEN g.k BETWEEN 2 AND g.n - 1 THEN CASE WHEN w.within = 0 THEN 1.0 "
+    "ELSE (b.between / (g.k - 1)) / (w.within / (g.n - g.k)) END END AS score, "
+    "w.within, b.between FROM w, b, overall g"
+)
+
+DAVIES_BOULDIN_SCORE_SQL = (
+    "WITH " + CLEAN_REGENCIES_CTE + ", " + _SCORED + ", "
+    "spread AS (SELECT c.cluster_label, c.c, avg(list_distance(p.x, c.c)) AS s FROM pts p "
+    "JOIN cent c USING (cluster_label) GROUP BY c.cluster_label, c.c), "
+    "worst AS (SELECT i.cluster_label, max(CASE WHEN list_distance(i.c, j.c) = 0 THEN 0.0 "
+    "ELSE (i.s + j.s) / list_distance(i.c, j.c) END) AS r FROM spread i JOIN spread j "
+    "ON i.cluster_label <> j.cluster_label GROUP BY i.cluster_label) "
+    "SELECT CASE WHEN g.k BETWEEN 2 AND g.n - 1 THEN (SELECT avg(r) FROM worst) END AS score FROM overall g"
+)
+
+SILHOUETTE_SCORE_SQL = (
+    "WITH " + CLEAN_REGENCIES_CTE + ", " + _SCORED + ", "
+    "pairs AS (SELECT p.province_id, p.regency_no, p.cluster_label AS own, q.cluster_label AS other, "
+    "sum(list_distance(p.x, q.x)) AS d FROM pts p JOIN pts q ON true "
+    "GROUP BY p.province_id, p.regency_no, p.cluster_label, q.cluster_label), "
+    "per AS (SELECT pr.province_id, pr.regency_no, pr.own, "
+    "max(CASE WHEN pr.other = pr.own AND c.n > 1 THEN pr.d / (c.n - 1) END) AS a, "
+    "min(CASE WHEN pr.other <> pr.own THEN pr.d / c.n END) AS b, "
+    "max(CASE WHEN pr.other = pr.own THEN c.n END) AS own_n "
+    "FROM pairs pr JOIN cent c ON c.cluster_label = pr.other GROUP BY pr.province_id, pr.regency_no, pr.own), "
+    "vals AS (SELECT CASE WHEN own_n < 2 OR b IS NULL THEN 0.0 WHEN greatest(a, b) = 0 THEN 0.0 "
+    "ELSE (b - a) / greatest(a, b) END AS s FROM per) "
+    "SELECT CASE WHEN g.k BETWEEN 2 AND g.n - 1 THEN (SELECT avg(s) FROM vals) END AS silhouette, "
+    "g.n AS n, CAST(g.k AS INTEGER) AS k FROM overall g"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -358,4 +409,7 @@ def oracle_queries() -> dict[str, str]:
         "dashboard_top_lists": DASHBOARD_TOP_LISTS_SQL,
         "serve_regency_page": SERVE_REGENCY_PAGE_SQL,
         "serve_regency_count": SERVE_REGENCY_COUNT_SQL,
+        "calinski_harabasz_score": CALINSKI_HARABASZ_SCORE_SQL,
+        "davies_bouldin_score": DAVIES_BOULDIN_SCORE_SQL,
+        "silhouette_score": SILHOUETTE_SCORE_SQL,
     }
