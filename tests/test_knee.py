@@ -26,3 +26,36 @@ def test_straight_line_and_constant_have_no_knee(spark):
 def test_single_curve_without_groups(spark):
     df = _curve(spark, [1000, 600, 350, 300, 270, 250, 240]).drop("g")
     assert find_knee(df, "k", "y").first().knee_x == 4
+
+
+def _brute_knee(xs, ys):
+    """Kneedle on a decreasing convex curve, written out point by point."""
+    n = len(xs)
+    if n < 3 or max(ys) == min(ys):
+        return None
+    x0, x1, y0, y1 = min(xs), max(xs), min(ys), max(ys)
+    sx = [(x - x0) / (x1 - x0) for x in xs]
+    d = [round((1 - (y - y0) / (y1 - y0)) - s, 12) for y, s in zip(ys, sx)]
+    step = 1.0 / (n - 1)
+    maxima = [i for i in range(1, n - 1) if d[i] >= d[i - 1] and d[i] >= d[i + 1]]
+    for m_pos, m in enumerate(maxima):
+        nxt = maxima[m_pos + 1] if m_pos + 1 < len(maxima) else n
+        if any(d[j] < d[m] - step for j in range(m + 1, nxt)):
+            return xs[m], ys[m]
+    return None
+
+
+def test_province_size_curves_match_brute_force(spark, sf001):
+    from regiostat.plans.base import clean_regency_table
+    from regiostat.plans.segments import size_curves
+
+    curves = size_curves(clean_regency_table(spark, sf001))
+    got = {r.province_id: (r.knee_x, r.knee_y) for r in find_knee(curves, "x", "y", ["province_id"]).collect()}
+    points = {}
+    for r in curves.collect():
+        points.setdefault(r.province_id, []).append((r.x, r.y))
+    assert set(got) == set(points)
+    for pid, pts in points.items():
+        pts.sort()
+        want = _brute_knee([p[0] for p in pts], [p[1] for p in pts])
+        assert got[pid] == (want if want is not None else (None, None)), pid
