@@ -377,6 +377,24 @@ SILHOUETTE_SCORE_SQL = (
 )
 
 
+KMEANS_ASSIGN_SQL = (
+    "WITH " + CLEAN_REGENCIES_CTE + ", st AS (SELECT " + ", ".join(
+        f"avg(coalesce(CAST({c} AS DOUBLE), 0.0)) AS m_{c}, stddev_pop(coalesce(CAST({c} AS DOUBLE), 0.0)) AS s_{c}"
+        for c in _FEATURES) + " FROM clean_regencies), "
+    "pts AS (SELECT province_id, regency_no, ["
+    + ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE (coalesce(CAST({c} AS DOUBLE), 0.0) - m_{c}) / s_{c} END"
+                for c in _FEATURES)
+    + "] AS x FROM clean_regencies, st), "
+    "cent AS (SELECT s.cluster_label, ["
+    + ", ".join(f"avg(p.x[{i + 1}])" for i in range(len(_FEATURES)))
+    + "] AS c FROM pts p JOIN store_regencies s ON s.id = p.province_id * 1000 + p.regency_no "
+    "WHERE s.cluster_label IS NOT NULL AND p.regency_no BETWEEN 0 AND 999 GROUP BY s.cluster_label) "
+    "SELECT p.province_id, p.regency_no, "
+    "arg_min(c.cluster_label, (list_distance(p.x, c.c), c.cluster_label)) AS cluster_label, "
+    "min(list_distance(p.x, c.c)) AS distance FROM pts p, cent c GROUP BY p.province_id, p.regency_no"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -412,4 +430,5 @@ def oracle_queries() -> dict[str, str]:
         "calinski_harabasz_score": CALINSKI_HARABASZ_SCORE_SQL,
         "davies_bouldin_score": DAVIES_BOULDIN_SCORE_SQL,
         "silhouette_score": SILHOUETTE_SCORE_SQL,
+        "kmeans_assign": KMEANS_ASSIGN_SQL,
     }
