@@ -395,6 +395,24 @@ KMEANS_ASSIGN_SQL = (
 )
 
 
+_OK = ("coalesce(json_type(j, '$.success') = 'BOOLEAN' "
+       "AND CAST(json_extract(j, '$.success') AS BOOLEAN), false)")
+
+
+def _text_at(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' "
+            f"THEN nullif(json_extract_string(j, '{path}'), '') END")
+
+
+EXTRACT_REPLY_TEXT_SQL = (
+    "WITH r AS (SELECT reply_id, CASE WHEN json_valid(body) THEN json(body) END AS j FROM model_replies) "
+    f"SELECT reply_id, {_OK} AS ok, CASE WHEN {_OK} THEN coalesce("
+    + ", ".join(_text_at(p) for p in ["$.result.choices[0].message.content", "$.result.response",
+                                      "$.result.text"])
+    + ") END AS text FROM r"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -431,4 +449,5 @@ def oracle_queries() -> dict[str, str]:
         "davies_bouldin_score": DAVIES_BOULDIN_SCORE_SQL,
         "silhouette_score": SILHOUETTE_SCORE_SQL,
         "kmeans_assign": KMEANS_ASSIGN_SQL,
+        "extract_reply_text": EXTRACT_REPLY_TEXT_SQL,
     }
