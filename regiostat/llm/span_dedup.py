@@ -290,6 +290,11 @@ def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column
     return replies_by_block(blocks, both).select("payload", "replies").mapInArrow(cut, schema)
 
 
+def whole_characters(texts: pa.Array) -> pa.Array:
+    """Remaining bytes as text, without characters that lost a part."""
+    return pa.array([(t.as_py() or b"").decode("utf-8", "ignore") for t in texts], pa.string())
+
+
 _REPLY = "block long, bucket int, data binary"
 
 
