@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from regiostat.session import stage_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _IPC = pa.ipc.IpcWriteOptions(compression="zstd")
 
 

@@ -37,8 +37,9 @@ from regiostat.session import stage_table
 
 ANCHOR_BYTES = 20
 # Text per bucket: its anchors, and the strings that share one, fit in a task many times over.
-BUCKET_BYTES = 8 << 20
-_PIECE = 1 << 18
+BUCKET_BYTES = 4 << 20
+# Texts are hashed in pieces that stay in the cache.
+_PIECE = 1 << 15
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 _NO_ID = np.iinfo(np.int64).max
@@ -89,7 +90,8 @@ def string_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
         starts, stops = starts[real], stops[real]
         firsts.append(starts + base)
         ends.append(stops + base)
-        keys.append(hashes[anchor[starts]] >> np.uint64(16))
+        # Anchors have small hashes; a factor spreads them over all buckets.
+        keys.append(hashes[anchor[starts]] * _ODD[4] >> np.uint64(16))
     if not firsts:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     return np.concatenate(firsts), np.concatenate(ends), np.concatenate(keys)
@@ -132,8 +134,8 @@ class _Block:
 
 def _rows_of(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     """The given stretches of ``data`` as rows of ``width`` bytes, filled up with zeros."""
-    places = first[:, None] + np.arange(width)
-    rows = data[np.minimum(places, max(len(data) - 1, 0))] if len(first) else np.empty((0, width), np.uint8)
+    padded = np.concatenate((data, np.zeros(width, np.uint8)))
+    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[first]
     rows[np.arange(width) >= sizes[:, None]] = 0
     return rows
 
@@ -184,19 +186,24 @@ def earlier_strings(rows: np.ndarray, sizes: np.ndarray, docs: np.ndarray, lengt
     found = np.zeros(real.shape, bool)
     if not real.any():
         return found
-    strings = np.lib.stride_tricks.sliding_window_view(rows, length, axis=1)[real]
-    owner = np.broadcast_to(docs[:, None], real.shape)[real]
-    order = np.argsort(strings.view(f"S{length}").reshape(-1))
-    common = np.ones(len(order), bool)
-    for at in range(0, len(order), _PIECE):
-        near = strings[order[max(at - 1, 0):at + _PIECE]]
-        common[max(at, 1):at + _PIECE] = (near[1:] == near[:-1]).all(axis=1)
-    common[0] = False
-    heads = np.flatnonzero(~common)
-    smallest = np.minimum.reduceat(owner[order], heads)
-    answer = np.empty(len(order), bool)
-    answer[order] = np.repeat(smallest, np.diff(np.append(heads, len(order)))) < owner[order]
-    found[real] = answer
+    views = np.lib.stride_tricks.sliding_window_view(rows, length, axis=1)
+    # Suffixes with different first bytes never share an interval, so they are sorted in turns.
+    turn = rows[:, :starts] % 4
+    for part in range(4):
+        row, start = np.nonzero(real & (turn == part))
+        if not len(row):
+            continue
+        strings, owner = views[row, start], docs[row]
+        order = np.argsort(strings.view(f"S{length}").reshape(-1))
+        common = np.ones(len(order), bool)
+        for at in range(0, len(order), _PIECE):
+            near = strings[order[max(at - 1, 0):at + _PIECE]]
+            common[max(at, 1):at + _PIECE] = (near[1:] == near[:-1]).all(axis=1)
+        common[0] = False
+        heads = np.flatnonzero(~common)
+        smallest = np.minimum.reduceat(owner[order], heads)
+        earlier = np.repeat(smallest, np.diff(np.append(heads, len(order)))) < owner[order]
+        found[row[order[earlier]], start[order[earlier]]] = True
     return found
 
 
@@ -276,8 +283,8 @@ def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column
                 covered = np.zeros(len(block.data) + 1, np.int32)
                 if len(answers):
                     own = block.end - block.first
-                    run = np.repeat(np.arange(len(own)), own)
-                    step = np.arange(len(run)) - np.repeat(np.cumsum(own) - own, own)
+                    run = np.repeat(np.arange(len(own), dtype=np.int32), own)
+                    step = np.arange(len(run), dtype=np.int32) - np.repeat((np.cumsum(own) - own).astype(np.int32), own)
                     hit = answers[asked[pieces.of[run]] + step] | (block.doc > pieces.docs[pieces.of])[run]
                     at = (block.first[run] + step)[hit]
                     covered += np.bincount(at, minlength=len(covered)).astype(np.int32)
