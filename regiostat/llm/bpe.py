@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 
 # The split pattern of the byte-level pre-tokenizer.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 _NEVER = 1 << 60
 
 
