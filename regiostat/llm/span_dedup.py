@@ -208,11 +208,12 @@ def earlier_strings(rows: np.ndarray, sizes: np.ndarray, docs: np.ndarray, lengt
 
 
 def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         length: int = 50) -> DataFrame:
+                         length: int = 50, as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts in a smaller document.
 
     Returns the rows of ``docs`` with all their columns; the text column
-    becomes binary and holds the remaining bytes in order, and ``n_bytes``,
+    becomes binary and holds the remaining bytes in order (or, with
+    ``as_text``, stays text, without characters that lost a part), and ``n_bytes``,
     ``n_removed`` and ``n_spans`` (maximal removed runs) are added, replacing
     input columns of those names. Strings never cross documents and are
     judged on the input. A null text counts as empty. Rows with the same id
@@ -290,18 +291,13 @@ def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column
                     covered += np.bincount(at, minlength=len(covered)).astype(np.int32)
                     covered -= np.bincount(at + length, minlength=len(covered)).astype(np.int32)
                 gone = np.cumsum(covered[:-1]) > 0
-                yield from _without(block, gone, text_column)
+                yield from _without(block, gone, text_column, as_text)
 
-    fields = [f"`{f.name}` {'binary' if f.name == text_column else f.dataType.simpleString()}" for f in docs.schema]
+    fields = [f"`{f.name}` {'binary' if f.name == text_column and not as_text else f.dataType.simpleString()}" for f in docs.schema]
     schema = ", ".join(fields + [f"{c} long" for c in added])
     return replies_by_block(blocks, both).select("payload", "replies").mapInArrow(cut, schema)
 
 
-def whole_characters(texts: pa.Array) -> pa.Array:
-    """Remaining bytes as text, without characters that lost a part."""
-    return pa.array([(t.as_py() or b"").decode("utf-8", "ignore") for t in texts], pa.string())
-
-
 _REPLY = "block long, bucket int, data binary"
 
 
@@ -335,7 +331,7 @@ def _selected(payload, replies, id_column: str, text_column: str, length: int) -
     return block
 
 
-def _without(block: _Block, gone: np.ndarray, text_column: str) -> Iterator[pa.RecordBatch]:
+def _without(block: _Block, gone: np.ndarray, text_column: str, as_text: bool) -> Iterator[pa.RecordBatch]:
     """The block's rows with the remaining bytes as text, and what was removed."""
     offsets = block.offsets
     sums = np.concatenate(([0], np.cumsum(gone)))
@@ -348,6 +344,8 @@ def _without(block: _Block, gone: np.ndarray, text_column: str) -> Iterator[pa.R
     kept = block.data[~gone]
     places = offsets - sums[offsets]
     text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(kept)]).cast(pa.binary())
+    if as_text:
+        text = pa.array([t.as_py().decode("utf-8", "ignore") for t in text], pa.string())
     table = block.table.set_column(block.table.column_names.index(text_column), text_column, text)
     for name, values in (("n_bytes", np.diff(offsets)), ("n_removed", removed), ("n_spans", runs[offsets[1:]] - runs[offsets[:-1]])):
         table = table.append_column(name, pa.array(values, pa.int64()))
