@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.bpe import with_column
 from regiostat.llm.line_dedup import remove_repeated_lines
 from regiostat.llm.quality_rules import apply_cutoffs, learn_cutoffs, measure_quality
 from regiostat.llm.simhash import near_duplicates
 from regiostat.llm.slack_packing import pack_pieces, token_pieces
-from regiostat.llm.span_dedup import remove_earlier_spans, whole_characters
+from regiostat.llm.span_dedup import remove_earlier_spans
 from regiostat.session import stage_table
 from regiostat.sources.tables import table_path
 
@@ -49,8 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has."""
-    kept = remove_earlier_spans(docs)
-    return _edited(with_column(kept.withColumnRenamed("text", "bytes"), "text", "string", "bytes", whole_characters), docs.columns)
+    return _edited(remove_earlier_spans(docs, as_text=True), docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
