@@ -21,12 +21,6 @@ REPLY_SCHEMA = T.StructType([
 LABEL_TYPE = T.StructType([T.StructField("label_name", T.StringType()),
                            T.StructField("description", T.StringType())])
 LABELS_TYPE = T.MapType(T.StringType(), LABEL_TYPE)
-# The answer: a report text and segment id -> (label_name, description).
-ANSWER_SCHEMA = T.StructType([
-    T.StructField("report", T.StringType()),
-    T.StructField("labels", LABELS_TYPE),
-    T.StructField("_corrupt_record", T.StringType()),
-])
 # Control characters other than tab, line feed and carriage return.
 _BAD_CONTROL = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f]"
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -36,9 +30,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_LENIENT = {"allowUnquotedControlChars": "true"}
+
+
+def is_one_json_object(text) -> Column:
+    """True when a text is one JSON object and nothing else; null for null.
+
+    Inside brackets, whatever follows the object either breaks the array or adds to it.
+    """
+    t = F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    values = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(T.StringType()), _LENIENT)
+    return t.startswith("{") & t.endswith("}") & F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def parse_envelope(body) -> Column:
-    """The reply body parsed with the envelope schema (null fields when not JSON)."""
-    return F.from_json(_col(body), REPLY_SCHEMA)
+    """The reply body parsed with the envelope schema (null when it is no single JSON object)."""
+    return F.when(is_one_json_object(body), F.from_json(_col(body), REPLY_SCHEMA))
 
 
 def reply_ok(envelope) -> Column:
@@ -78,24 +85,29 @@ def strip_code_fence(text) -> Column:
     backticks at the very end.
     """
     t = F.regexp_replace(_col(text), _EDGE_SPACE, "")
-    fenced = F.regexp_replace(F.regexp_replace(t, r"\A```(json)?\n", ""), r"\n```\z", "")
+    fenced = F.regexp_replace(F.regexp_replace(t, r"\A```(json)?\r?\n", ""), r"\r?\n```\z", "")
     return F.when(t.startswith("```"), fenced).otherwise(t)
 
 
 def parse_answer(clean_text) -> Column:
-    """The answer parsed leniently: raw tabs and line breaks inside strings are accepted."""
-    return F.from_json(_col(clean_text), ANSWER_SCHEMA, {
-        "allowUnquotedControlChars": "true",
-        "columnNameOfCorruptRecord": "_corrupt_record",
-        "mode": "PERMISSIVE",
-    })
+    """The answer's ``report`` and ``labels``, each read by its own type.
+
+    Raw tabs and line breaks inside strings are accepted. A report that is no
+    string and labels that are no object are null; a label that is no object
+    has neither name nor description.
+    """
+    fields = F.from_json(_col(clean_text), "report string, labels string", _LENIENT)
+    plain = F.translate(_col(clean_text), "\t\r\n", "   ")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(plain), "$.report", "variant"))
+    labels = F.from_json(fields["labels"], T.MapType(T.StringType(), T.StringType()), _LENIENT)
+    return F.struct(
+        F.when(F.coalesce(kind == "STRING", F.lit(True)), fields["report"]).alias("report"),
+        F.transform_values(labels, lambda _, label: F.from_json(label, LABEL_TYPE, _LENIENT)).alias("labels"))
 
 
 def is_json_object(clean_text, parsed) -> Column:
-    """True when the text is one JSON object the answer schema could read."""
-    t = _col(clean_text)
-    return (t.startswith("{") & t.endswith("}") & ~t.rlike(_BAD_CONTROL)
-            & _col(parsed).isNotNull() & _col(parsed)["_corrupt_record"].isNull())
+    """True when the text is one JSON object, without control characters that are no white space."""
+    return is_one_json_object(clean_text) & ~_col(clean_text).rlike(_BAD_CONTROL)
 
 
 def last_wins(labels) -> Column:

@@ -1,28 +1,10 @@
-"""Small helpers shared by the operators: size-checked broadcasts and collects."""
+"""Small helpers shared by the operators: size-checked collects and one-row results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when its size is checked small.
-
-    Beyond the bound the frame is returned unchanged, so the join shuffles
-    both sides (or adaptive execution picks a strategy from runtime sizes).
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a result whose size is bounded by design, checking the bound."""
     rows = df.limit(max_rows + 1).collect()

@@ -160,13 +160,14 @@ def run_all(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
 
 
 def main(argv: list[str]) -> None:
-    from regiostat.session import build_session
+    from regiostat.session import build_session, remove_stage_tables
 
     if len(argv) != 2:
         raise SystemExit("usage: python -m regiostat.plans.jobs INPUT_FOLDER OUTPUT_FOLDER")
     spark = build_session()
     for name, df in run_all(spark, argv[0], argv[1]).items():
         print(name, df.count())
+    remove_stage_tables(spark)
 
 
 if __name__ == "__main__":

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.schemas import GEO_ENTRIES
+from regiostat.functions.replies import is_one_json_object
 
 # A key is a JSON integer or a string of digits, optional sign, spaces at the ends.
 _INTEGER_KEY = r"(?U)^\s*[+-]?[0-9]+\s*$"
@@ -29,7 +29,7 @@ def geo_lookup(entries: DataFrame, keys: list[str]) -> DataFrame:
     schema = T.StructType(
         [T.StructField(k, T.StringType()) for k in keys + ["latitude", "longitude"]])
     parsed = entries.select(
-        "entry_pos", F.from_json(F.col("entry"), schema).alias("e"))
+        "entry_pos", F.when(is_one_json_object("entry"), F.from_json(F.col("entry"), schema)).alias("e"))
     typed = parsed.select(
         *[_key(F.col(f"e.{k}")).alias(k) for k in keys],
         F.col("entry_pos"),
@@ -55,20 +55,3 @@ def geo_regencies_lookup(entries: DataFrame) -> DataFrame:
     """
     return geo_lookup(entries, ["province_id", "regency_no"])
 
-
-def read_geo_json_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup file holding one JSON array as (entry_pos, entry) rows.
-
-    A missing or unreadable file gives an empty lookup instead of failing.
-    The array is one JSON document, so one task reads each file; lookup
-    files are small by nature (one entry per province or region).
-    """
-    try:
-        raw = spark.read.text(path, wholetext=True)
-        arr = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
-        return raw.select(F.posexplode(arr).alias("entry_pos", "entry")).select(
-            F.col("entry_pos").cast("long"), "entry")
-    except Exception as exc:  # a missing path surfaces as an analysis error
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], GEO_ENTRIES)
-        raise

@@ -54,15 +54,29 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser can deliver one text node in pieces, for example at a bare "<".
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+
+def _walk(node: _Node):
+    """Everything below a node in document order, however deep it is nested."""
+    open_nodes = [iter(node.children)]
+    while open_nodes:
+        for child in open_nodes[-1]:
+            yield child
+            if isinstance(child, _Node):
+                open_nodes.append(iter(child.children))
+                break
+        else:
+            open_nodes.pop()
 
 
 def _descendants(node: _Node, tags: set[str]):
-    for child in node.children:
-        if isinstance(child, _Node):
-            if child.tag in tags:
-                yield child
-            yield from _descendants(child, tags)
+    return (child for child in _walk(node) if isinstance(child, _Node) and child.tag in tags)
 
 
 def _first(node: _Node, tag: str):
@@ -70,11 +84,7 @@ def _first(node: _Node, tag: str):
 
 
 def _texts(node: _Node):
-    for child in node.children:
-        if isinstance(child, str):
-            yield child
-        else:
-            yield from _texts(child)
+    return (child for child in _walk(node) if isinstance(child, str))
 
 
 def cell_text(node: _Node) -> str:

@@ -27,6 +27,12 @@ def test_page_table_rules():
     assert page_table(three, 9)[1] == [["t1"]] and page_table(three, 0)[1] == [["t1"]]
 
 
+def test_text_with_a_bare_bracket_and_deep_nesting():
+    assert page_table("<table><tr><td> A < B <b> c </b></td></tr></table>")[1] == [["A < Bc"]]
+    deep = "<table><tr><td>" + "<div>" * 5000 + "x" + "</td></tr></table>"
+    assert page_table(deep)[1] == [["x"]]
+
+
 def test_rows_and_headers_per_scrape(spark):
     rows = [(1, 5, 1, "2026-01-01 01:00:00", "u", 200, PAGE_1),
             (2, 5, 2, "2026-01-01 01:00:05", "u", 200, PAGE_2),

@@ -66,3 +66,14 @@ def test_latest_usable_and_repeated_label_keys(spark):
     assert row.labels == {"1": row.labels["1"]} and row.labels["1"].label_name == "second"
     none = latest_usable(_replies(spark, [_body("oops")]))
     assert none.count() == 0
+
+
+def test_odd_answers_and_envelopes(spark):
+    answers = ['```json\r\n{"report": "crlf"}\r\n```', '```\n  {"report": "spaces"}  \n```', '{"report":"x"} junk }', '{"report": "r", "labels": []}',
+               '{"report": "r", "labels": {"1": "plain text", "2": {"label_name": "n"}}}', '{"report": 5}', '{"report": "5"}']
+    df = _replies(spark, [_body(a) for a in answers] + [_body('{"report": "x"}') + " more"])
+    got = {r.reply_id: r for r in parsed_replies(df).collect()}
+    assert [got[i].reason for i in range(1, 9)] == [None, None, "bad json", None, None, None, None, "not ok"]
+    assert [got[i].report for i in (1, 2, 4, 5, 6, 7)] == ["crlf", "spaces", "r", "r", "", "5"]
+    assert got[4].labels == {} and got[5].labels["2"].label_name == "n"
+    assert not (got[5].labels["1"] and got[5].labels["1"].label_name)
