@@ -134,15 +134,24 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
      .write.option("maxRecordsPerFile", 1).option("lineSep", "\0").text(folder))
 
 
+def _plain_parts(content: bytes) -> Iterator[bytes]:
+    """An archive's gzip members unpacked one by one, or the archive as it is."""
+    if content[:2] != b"\x1f\x8b":
+        yield content
+        return
+    at = 0
+    while content[at:at + 2] == b"\x1f\x8b":
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof and at < len(content):
+            piece = content[at:at + 8192]
+            parts.append(unpacker.decompress(piece))
+            at += len(piece) - len(unpacker.unused_data)
+        yield b"".join(parts)
+
+
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and block of every record in an archive, gzipped by record or as it is."""
-    while content.strip(b"\0"):
-        if content[:2] == b"\x1f\x8b":
-            unpacker = zlib.decompressobj(31)
-            plain = unpacker.decompress(content)
-            content = unpacker.unused_data
-        else:
-            plain, content = content, b""
+    for plain in _plain_parts(content):
         at = 0
         while at < len(plain.rstrip(b"\r\n\0")):
             end = plain.index(b"\r\n\r\n", at)
