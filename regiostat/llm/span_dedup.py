@@ -40,6 +40,8 @@ ANCHOR_BYTES = 20
 BUCKET_BYTES = 4 << 20
 # Texts are hashed in pieces that stay in the cache.
 _PIECE = 1 << 15
+# Turns in which a bucket sorts its suffixes; each needs memory for its share only.
+_TURNS = 16
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 _NO_ID = np.iinfo(np.int64).max
@@ -140,17 +142,27 @@ def _rows_of(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, width: int)
     return rows
 
 
+def _same_as_last(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Per row in the given order: does it equal the one before?"""
+    same = np.zeros(len(order), bool)
+    for at in range(1, len(order), _PIECE):
+        near = rows[order[at - 1:at + _PIECE]]
+        same[at:at + _PIECE] = (near[1:] == near[:-1]).all(axis=1)
+    return same
+
+
 class _Pieces:
     """Distinct pieces of text with the smallest document that has each."""
 
     def __init__(self, rows: np.ndarray, sizes: np.ndarray, keys: np.ndarray, docs: np.ndarray):
         # The anchor leads, so that pieces of one bucket lie together; the size tells zeros from filling.
-        lead = np.column_stack((keys.astype(">u8").view(np.uint8).reshape(-1, 8), rows,
-                                sizes.astype(">u4").view(np.uint8).reshape(-1, 4)))
-        whole = np.ascontiguousarray(lead).view(f"V{lead.shape[1]}").reshape(-1)
-        order = np.argsort(whole.view(f"S{lead.shape[1]}"), kind="stable")
-        ordered = lead[order]
-        heads = np.flatnonzero(np.concatenate(([True], (ordered[1:] != ordered[:-1]).any(axis=1)))) if len(order) else np.empty(0, np.int64)
+        lead = np.empty((len(rows), rows.shape[1] + 12), np.uint8)
+        lead[:, :8] = keys.astype(">u8").view(np.uint8).reshape(-1, 8)
+        lead[:, 8:-4] = rows
+        lead[:, -4:] = sizes.astype(">u4").view(np.uint8).reshape(-1, 4)
+        order = np.argsort(lead.view(f"S{lead.shape[1]}").reshape(-1), kind="stable")
+        heads = np.flatnonzero(~_same_as_last(lead, order))
+        del lead
         number = np.zeros(len(order), np.int64)
         number[heads[1:]] = 1
         self.of = np.empty(len(order), np.int64)
@@ -188,19 +200,17 @@ def earlier_strings(rows: np.ndarray, sizes: np.ndarray, docs: np.ndarray, lengt
         return found
     views = np.lib.stride_tricks.sliding_window_view(rows, length, axis=1)
     # Suffixes with different first bytes never share an interval, so they are sorted in turns.
-    turn = rows[:, :starts] % 4
-    for part in range(4):
+    turn = np.zeros(real.shape, np.uint8)
+    for i in range(min(length, 4)):
+        turn = turn * np.uint8(31) + rows[:, i:i + starts]
+    turn %= _TURNS
+    for part in range(_TURNS):
         row, start = np.nonzero(real & (turn == part))
         if not len(row):
             continue
         strings, owner = views[row, start], docs[row]
         order = np.argsort(strings.view(f"S{length}").reshape(-1))
-        common = np.ones(len(order), bool)
-        for at in range(0, len(order), _PIECE):
-            near = strings[order[max(at - 1, 0):at + _PIECE]]
-            common[max(at, 1):at + _PIECE] = (near[1:] == near[:-1]).all(axis=1)
-        common[0] = False
-        heads = np.flatnonzero(~common)
+        heads = np.flatnonzero(~_same_as_last(strings, order))
         smallest = np.minimum.reduceat(owner[order], heads)
         earlier = np.repeat(smallest, np.diff(np.append(heads, len(order)))) < owner[order]
         found[row[order[earlier]], start[order[earlier]]] = True
@@ -281,16 +291,17 @@ def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column
                 starts = pieces.sizes - length + 1
                 asked = np.concatenate(([0], np.cumsum(starts)))
                 answers = _ordered([r for r in replies if r["bucket"] >= buckets])
-                covered = np.zeros(len(block.data) + 1, np.int32)
-                if len(answers):
-                    own = block.end - block.first
-                    run = np.repeat(np.arange(len(own), dtype=np.int32), own)
-                    step = np.arange(len(run), dtype=np.int32) - np.repeat((np.cumsum(own) - own).astype(np.int32), own)
-                    hit = answers[asked[pieces.of[run]] + step] | (block.doc > pieces.docs[pieces.of])[run]
-                    at = (block.first[run] + step)[hit]
-                    covered += np.bincount(at, minlength=len(covered)).astype(np.int32)
-                    covered -= np.bincount(at + length, minlength=len(covered)).astype(np.int32)
-                gone = np.cumsum(covered[:-1]) > 0
+                begins = np.zeros(len(block.data), np.int8)
+                for low in range(0, len(block.first) if len(answers) else 0, _PIECE):
+                    first, of = block.first[low:low + _PIECE], pieces.of[low:low + _PIECE]
+                    own = block.end[low:low + _PIECE] - first
+                    run = np.repeat(np.arange(len(own)), own)
+                    step = np.arange(len(run)) - np.repeat(np.cumsum(own) - own, own)
+                    hit = answers[asked[of[run]] + step] | (block.doc[low:low + _PIECE] > pieces.docs[of])[run]
+                    begins[(first[run] + step)[hit]] = 1
+                covered = begins.copy()
+                covered[length:] -= begins[:-length]
+                gone = np.cumsum(covered, dtype=np.int32) > 0
                 yield from _without(block, gone, text_column, as_text)
 
     fields = [f"`{f.name}` {'binary' if f.name == text_column and not as_text else f.dataType.simpleString()}" for f in docs.schema]
@@ -331,22 +342,30 @@ def _selected(payload, replies, id_column: str, text_column: str, length: int) -
     return block
 
 
+def _running(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place, the end included; a block has under 2^31 bytes."""
+    sums = np.zeros(len(flags) + 1, np.int32)
+    np.cumsum(flags, dtype=np.int32, out=sums[1:])
+    return sums
+
+
 def _without(block: _Block, gone: np.ndarray, text_column: str, as_text: bool) -> Iterator[pa.RecordBatch]:
     """The block's rows with the remaining bytes as text, and what was removed."""
     offsets = block.offsets
-    sums = np.concatenate(([0], np.cumsum(gone)))
+    sums = _running(gone)
     removed = sums[offsets[1:]] - sums[offsets[:-1]]
     begins = gone & ~np.concatenate(([False], gone[:-1]))
     # A run that goes on over a text's first byte belongs to two texts.
     inner = offsets[:-1][np.diff(offsets) > 0]
     begins[inner] = gone[inner]
-    runs = np.concatenate(([0], np.cumsum(begins)))
-    kept = block.data[~gone]
     places = offsets - sums[offsets]
+    del sums
+    runs = _running(begins)[offsets]
+    kept = block.data[~gone]
     text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(kept)]).cast(pa.binary())
     if as_text:
         text = pa.array([t.as_py().decode("utf-8", "ignore") for t in text], pa.string())
     table = block.table.set_column(block.table.column_names.index(text_column), text_column, text)
-    for name, values in (("n_bytes", np.diff(offsets)), ("n_removed", removed), ("n_spans", runs[offsets[1:]] - runs[offsets[:-1]])):
+    for name, values in (("n_bytes", np.diff(offsets)), ("n_removed", removed), ("n_spans", np.diff(runs))):
         table = table.append_column(name, pa.array(values, pa.int64()))
     yield from table.to_batches(max_chunksize=2000)

@@ -1,5 +1,6 @@
 import random
 
+from regiostat.llm.line_dedup import remove_repeated_lines
 from regiostat.llm.span_dedup import remove_earlier_spans
 
 
@@ -50,3 +51,14 @@ def test_against_every_string(spark):
 
 def test_empty_table(spark):
     assert actual(spark, []) == []
+
+
+def test_extra_columns_of_any_type_stay(spark):
+    docs = spark.sql("""
+        SELECT id AS doc_id, 'short' AS text, id AS block, timestamp'2024-01-02 03:04:05' AS at, date'2024-01-02' AS day,
+               array('a', null) AS tags, map('k', id) AS counts, named_struct('x', 1.5D, 'y', array(id)) AS nested, 1.25BD AS price
+        FROM range(4)""")
+    same = remove_earlier_spans(docs, as_text=True).select(*docs.columns)
+    assert sorted(map(str, same.collect())) == sorted(map(str, docs.collect()))
+    kept = remove_repeated_lines(docs).select(*docs.columns)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
