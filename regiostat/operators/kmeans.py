@@ -1,14 +1,14 @@
 """Euclidean k-means on Spark: k-means++ seeding, Lloyd passes, best of n starts.
 
-Every (k, start) candidate is first seeded (k-means++) and converged on a
-bounded, reproducible sample, one task per group of candidates. Then all
-candidates advance together on the full points: a pass is one
+All (k, start) candidates advance together, and every step reads all points.
+Seeding takes one pass per centre: each task draws, for every candidate, one
+of its points with a probability proportional to the squared distance to the
+centres so far, and the best draw of all tasks wins. A Lloyd pass is one
 Arrow-batched ``mapInArrow`` over the partitions, where each task computes
 distances to all candidate centres with NumPy and emits per (candidate,
 cluster) sums, counts and costs, and a ``groupBy`` merges them. Only
 centroid-sized statistics reach the driver, so the number of points is
-bounded by the cluster, not by one machine; starting from the sample fit,
-the full data usually needs only a few passes.
+bounded by the cluster, not by one machine.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -29,8 +28,6 @@ MAX_ITER = 300
 TOL = 1e-4
 N_INIT = 10
 SEED = 42
-# Points of the in-memory sample every candidate is seeded and first converged on.
-SAMPLE_ROWS = 20_000
 # Changes of a centre below this (squared) are float noise of re-ordered sums.
 _STILL = 1e-20
 
@@ -73,72 +70,68 @@ def prepare_points(points: DataFrame, cols: list[str], key_cols: list[str]) -> D
     return stage_table(pts, "kmeans-points").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _local_fit(x: np.ndarray, k: int, rng: np.random.Generator, max_iter: int,
-               tol_abs: float) -> np.ndarray | None:
-    """k-means++ seeding and Lloyd steps on an in-memory sample (one task)."""
-    n = len(x)
-    if n == 0:
-        return None
-    centers = [x[rng.integers(n)]]
-    d2 = ((x - centers[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            return None
-        i = int(rng.choice(n, p=d2 / total))
-        centers.append(x[i])
-        d2 = np.minimum(d2, ((x - x[i]) ** 2).sum(1))
-    c = np.array(centers)
-    for _ in range(max_iter):
-        lab = _sq_dist(x, c).argmin(1)
-        new = c.copy()
-        for j in range(k):
-            members = x[lab == j]
-            if len(members):
-                new[j] = members.mean(0)
-        shift = float(((new - c) ** 2).sum())
-        c = new
-        if shift <= tol_abs:
-            break
-    return c
+def _uniform(rids: np.ndarray, salt: int) -> np.ndarray:
+    """A number in (0, 1) per row id and salt, the same wherever the row is read."""
+    h = rids.astype(np.int64).view(np.uint64) + np.uint64(salt % (1 << 64))
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        h = (h ^ (h >> np.uint64(30))) * np.uint64(factor)
+    h ^= h >> np.uint64(31)
+    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
-def _sample_starts(pts: DataFrame, cols: list[str], cands: list["Candidate"], seed: int,
-                   max_iter: int, tol_abs: float, sample_rows: int) -> dict[int, np.ndarray]:
-    """Seed and converge every candidate on a bounded, reproducible sample.
+def _draw_centers(pts: DataFrame, cols: list[str], centers: dict[int, np.ndarray], seed: int) -> dict[int, np.ndarray]:
+    """For every candidate, one point drawn by its squared distance to the nearest centre so far.
 
-    The sample is the sample_rows points with the smallest hash of their row
-    id (a per-task top-k, then one small merge), collected under an explicit
-    bound. Candidates are spread over tasks; each seeds with k-means++ and
-    runs Lloyd steps on the sample with NumPy. When the table has at most
-    sample_rows points the sample is the whole table.
+    The point with the smallest ``-log(u) / weight`` is such a draw, so tasks
+    draw among their own points and a ``groupBy`` keeps the best. Without
+    centres all points weigh the same. A candidate whose centres already
+    cover every distinct point gets none.
     """
-    from regiostat.operators.util import collect_bounded
-
-    rows = collect_bounded(
-        pts.orderBy(F.xxhash64("rid", F.lit(seed)), "rid").limit(sample_rows),
-        sample_rows, "k-means sample")
-    x = np.array([[r[c] for c in cols] for r in rows], dtype=np.float64).reshape(len(rows), len(cols))
-    spark = pts.sparkSession
-    table = spark.createDataFrame([(c.cand, c.k) for c in cands], "cand int, k int")
-    table = table.repartition(max(1, min(len(cands), spark.sparkContext.defaultParallelism)))
     d = len(cols)
+    salts = {c: int(np.random.SeedSequence([seed, c, len(have)]).generate_state(1, np.uint64)[0])
+             for c, have in centers.items()}
 
-    def fit(frames):
-        for frame in frames:
-            out = []
-            for cand, k in zip(frame["cand"], frame["k"]):
-                rng = np.random.default_rng([seed, int(cand)])
-                c = _local_fit(x, int(k), rng, max_iter, tol_abs)
-                if c is not None:
-                    out += [(int(cand), j, *map(float, c[j])) for j in range(len(c))]
-            yield pd.DataFrame(out, columns=["cand", "cluster"] + [f"c{i}" for i in range(d)])
+    def run(batches):
+        best: dict[int, tuple] = {}
+        for b in batches:
+            if not b.num_rows:
+                continue
+            x = _matrix(b, d)
+            rids = b.column(0).to_numpy(zero_copy_only=False)
+            for c, have in centers.items():
+                # Plain differences: a point that equals a centre must weigh exactly nothing.
+                weight = np.full(len(x), np.inf if len(have) else 1.0)
+                for center in have:
+                    weight = np.minimum(weight, ((x - center) ** 2).sum(1))
+                with np.errstate(divide="ignore"):
+                    race = np.where(weight > 0, -np.log(_uniform(rids, salts[c])) / weight, np.inf)
+                i = int(race.argmin())
+                if np.isfinite(race[i]):
+                    best[c] = min(best.get(c, (np.inf,)), (float(race[i]), *map(float, x[i])))
+        rows = [(c, *v) for c, v in best.items()]
+        if rows:
+            types = [pa.int32()] + [pa.float64()] * (d + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)],
+                                             names=["cand", "race"] + [f"x{i}" for i in range(d)])
+
+    schema = "cand int, race double, " + ", ".join(f"x{i} double" for i in range(d))
+    drawn = (pts.mapInArrow(run, schema).groupBy("cand")
+             .agg(F.min(F.struct("race", *[f"x{i}" for i in range(d)])).alias("best")).collect())
+    return {r.cand: np.array(r.best[1:], dtype=np.float64) for r in drawn}
 
-    schema = "cand int, cluster int, " + ", ".join(f"c{i} double" for i in range(d))
-    found: dict[int, list] = {}
-    for r in sorted(table.mapInPandas(fit, schema).collect(), key=lambda r: (r.cand, r.cluster)):
-        found.setdefault(r.cand, []).append([r[f"c{i}"] for i in range(d)])
-    return {cand: np.array(v) for cand, v in found.items()}
+
+def _seed(pts: DataFrame, cols: list[str], cands: list["Candidate"], seed: int) -> None:
+    """k-means++ starts over all points; with fewer than k distinct points, one centre for each."""
+    for c in cands:
+        c.centers = np.zeros((0, len(cols)))
+    for size in range(max((c.k for c in cands), default=0)):
+        open_ = {c.cand: c.centers for c in cands if c.k > size and len(c.centers) == size}
+        if not open_:
+            break
+        drawn = _draw_centers(pts, cols, open_, seed)
+        for c in cands:
+            if c.cand in drawn:
+                c.centers = np.vstack([c.centers, drawn[c.cand]])
 
 
 def _lloyd_pass(pts: DataFrame, d: int, centers: dict[int, np.ndarray]) -> dict:
@@ -169,7 +162,8 @@ def _lloyd_pass(pts: DataFrame, d: int, centers: dict[int, np.ndarray]) -> dict:
             for c, (lo, hi) in offsets.items():
                 part = dist[:, lo:hi]
                 lab = part.argmin(1)
-                mind = part[np.arange(len(lab)), lab]
+                # Plain differences leave no rounding noise: a point on its centre costs nothing.
+                mind = ((x - centers[c][lab]) ** 2).sum(1)
                 s, n, cost = acc[c]
                 np.add.at(s, lab, x)
                 n += np.bincount(lab, minlength=hi - lo)
@@ -204,21 +198,21 @@ def _tolerance(pts: DataFrame, cols: list[str], tol: float) -> float:
 
 
 def fit_candidates(pts: DataFrame, cols: list[str], ks: list[int], n_init: int = N_INIT,
-                   seed: int = SEED, max_iter: int = MAX_ITER, tol: float = TOL,
-                   sample_rows: int = SAMPLE_ROWS) -> list[Candidate]:
+                   seed: int = SEED, max_iter: int = MAX_ITER, tol: float = TOL) -> list[Candidate]:
     """Run every (k, start) candidate to convergence on the full points; return them all.
 
-    Candidates start from their sample fit (see :func:`_sample_starts`) and
-    then take full-data Lloyd passes, all candidates in the same pass, until
-    each moves less than the tolerance (tol times the mean feature variance).
+    Candidates are seeded over all points and then take Lloyd passes, all in
+    the same pass, until each moves less than the tolerance (tol times the
+    mean feature variance). A k above the number of distinct points gives one
+    centre per distinct point and an inertia of 0; no points give no centres.
     """
     d = len(cols)
     cands = [Candidate(i, k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(n_init))]
     tol_abs = _tolerance(pts, cols, tol)
-    starts = _sample_starts(pts, cols, cands, seed, max_iter, tol_abs, sample_rows)
+    _seed(pts, cols, cands, seed)
     for c in cands:
-        c.centers = starts.get(c.cand, np.zeros((0, d)))
-        c.state = "run" if len(c.centers) == c.k else "short"
+        # Centres that cover every distinct point need no Lloyd steps.
+        c.state = "run" if len(c.centers) == c.k else "final" if len(c.centers) else "short"
     while True:
         live = [c for c in cands if c.state in ("run", "final")]
         if not live:

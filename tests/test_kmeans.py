@@ -64,3 +64,20 @@ def test_seeding_is_reproducible(spark):
     b = km.fit_candidates(km.prepare_points(df.repartition(5), cols, ["id"]), cols, [3], n_init=2, seed=9)
     for ca, cb in zip(a, b):
         assert ca.centers == pytest.approx(cb.centers)
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    x = np.array([[0.0, 1.0], [3.0, 1.0], [0.0, 1.0], [3.0, 1.0], [0.0, 1.0]])
+    df, cols = _points(spark, x)
+    best = km.best_per_k(km.fit_candidates(km.prepare_points(df, cols, ["id"]), cols, [1, 2, 4], n_init=2))
+    assert best[1].inertia > 0
+    for k in (2, 4):
+        assert best[k].inertia == 0
+        assert km.sort_centers(best[k].centers).tolist() == [[0.0, 1.0], [3.0, 1.0]]
+
+
+def test_far_points_of_a_large_table_get_centres(spark):
+    # Three points far out among 60,000: distance-weighted starts over all points find them.
+    df = spark.range(60_000).selectExpr("id", "CASE WHEN id IN (7, 30001, 59990) THEN 1e6 ELSE id % 10 END AS f0")
+    best = km.best_per_k(km.fit_candidates(km.prepare_points(df, ["f0"], ["id"]), ["f0"], [2], n_init=2))
+    assert km.sort_centers(best[2].centers)[1].tolist() == [1e6]
