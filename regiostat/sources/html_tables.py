@@ -20,6 +20,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
          "param", "source", "track", "wbr"}
 # 1-based position of the data table among the page's tables.
 DATA_TABLE_INDEX = 2
+# row_pos of the entry that only says that a page has a table.
+TABLE_POS = -2
 
 
 class _Node:
@@ -145,7 +147,8 @@ def _parse_batches(batches):
             if parsed is None:
                 continue
             header, rows = parsed
-            entries = [(-1, header)] if header is not None else []
+            entries = [(TABLE_POS, [])]
+            entries += [(-1, header)] if header is not None else []
             entries += list(enumerate(rows))
             for pos, cells in entries:
                 out["snapshot_id"].append(sid)
@@ -157,6 +160,13 @@ def _parse_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
 
 
+def page_contents(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`page_rows`, and for each page with a table an entry without cells at ``TABLE_POS``."""
+    cols = pages.where(F.col("html").isNotNull()).select(
+        "snapshot_id", "source_id", "fetched_at", "html")
+    return cols.mapInArrow(_parse_batches, PAGE_ROW_SCHEMA)
+
+
 def page_rows(pages: DataFrame) -> DataFrame:
     """Rows of each page's data table: (snapshot_id, source_id, fetched_at, has_thead, row_pos, cells).
 
@@ -164,6 +174,4 @@ def page_rows(pages: DataFrame) -> DataFrame:
     when present, is the row with row_pos -1. Failed fetches (null html) and
     pages without a table give no rows.
     """
-    cols = pages.where(F.col("html").isNotNull()).select(
-        "snapshot_id", "source_id", "fetched_at", "html")
-    return cols.mapInArrow(_parse_batches, PAGE_ROW_SCHEMA)
+    return page_contents(pages).where(F.col("row_pos") != TABLE_POS)
