@@ -12,22 +12,16 @@ sample of bounded size instead of every row.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regiostat.functions.numbers import zero_if_missing
-from regiostat.operators.util import collect_bounded
 from regiostat.session import stage_table
 
 # Quartile probabilities of the descriptive summary.
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 # Expected rows per measure read by the approximate quartiles.
 APPROX_SAMPLE_ROWS = 200_000
-# Most (partition, group) blocks of the sorted values whose counts are collected.
-MAX_BLOCKS = 1_000_000
 _LOCAL_BITS = (1 << 33) - 1
 
 
@@ -44,11 +38,11 @@ def exact_quantiles(long_df: DataFrame, probs: dict[str, float], group: str = "m
 
     Returns (group, name, q) rows. Each value's partition and place in its
     sorted partition are written once to a stage table, so both passes over
-    it see the same numbering even if an executor is lost in between. Only
-    per-(partition, group) counts (bounded by partitions times groups) and
-    the handful of values at the wanted ranks reach the driver.
+    it see the same numbering even if an executor is lost in between. A
+    group's running total over its partitions turns places into ranks. The
+    places looked up are two per group and probability, few enough to
+    broadcast.
     """
-    spark = long_df.sparkSession
     ordered = stage_table(
         long_df.select(group, value).withColumn("__tb", F.rand(17))
         .repartitionByRange(group, value, "__tb")
@@ -56,47 +50,23 @@ def exact_quantiles(long_df: DataFrame, probs: dict[str, float], group: str = "m
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
         .drop("__tb"), "sorted-values")
-    blocks = collect_bounded(
-        ordered.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("c"),
-                                            F.min("__local").alias("start")),
-        MAX_BLOCKS, "sorted value blocks")
-    per_group: dict = {}
-    for b in sorted(blocks, key=lambda r: (r[group], r["__pid"])):
-        per_group.setdefault(b[group], []).append((b["__pid"], b["start"], b["c"]))
-
-    def locate(g, rank):
-        before = 0
-        for pid, start, c in per_group[g]:
-            if rank < before + c:
-                return pid, start + rank - before
-            before += c
-        raise IndexError(rank)
-
-    wanted, plan = set(), []
-    for g, parts in per_group.items():
-        n = sum(c for _, _, c in parts)
-        for name, q in probs.items():
-            pos = (n - 1) * q
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = locate(g, lo), locate(g, hi)
-            wanted.update({(g, *a), (g, *b)})
-            plan.append((g, name, a, b, pos - lo))
-    schema = T.StructType([long_df.schema[group], T.StructField("name", T.StringType()),
-                           T.StructField("q", T.DoubleType())])
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    key_schema = T.StructType([long_df.schema[group], T.StructField("__pid", T.IntegerType()),
-                               T.StructField("__local", T.LongType())])
-    keys = spark.createDataFrame(sorted(wanted), key_schema)
-    picked = ordered.join(F.broadcast(keys), [group, "__pid", "__local"], "left_semi")
-    values = {(r[group], r["__pid"], r["__local"]): r[value]
-              for r in collect_bounded(picked, max(1, len(wanted)), "quantile values")}
-    rows = []
-    for g, name, a, b, t in plan:
-        va, vb = values[(g, *a)], values[(g, *b)]
-        q = vb - (vb - va) * (1.0 - t) if t >= 0.5 else va + (vb - va) * t
-        rows.append((g, name, float(q)))
-    return spark.createDataFrame(rows, schema)
+    blocks = ordered.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("__c"), F.min("__local").alias("__start"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = blocks.withColumn("__before", F.coalesce(F.sum("__c").over(before), F.lit(0))).withColumn(
+        "__n", F.sum("__c").over(whole))
+    pos = (F.col("__n") - 1) * F.col("__q")
+    wanted = (ranked.select("*", F.inline(F.array(*[
+                  F.struct(F.lit(k).alias("name"), F.lit(float(q)).alias("__q")) for k, q in probs.items()])))
+              .select("*", (pos - F.floor(pos)).alias("__t"), F.posexplode(F.array(F.floor(pos), F.ceil(pos))).alias("__side", "__rank"))
+              .where((F.col("__rank") >= F.col("__before")) & (F.col("__rank") < F.col("__before") + F.col("__c")))
+              .select(group, "name", "__t", "__side", "__pid",
+                      (F.col("__start") + F.col("__rank") - F.col("__before")).alias("__local")))
+    found = ordered.join(F.broadcast(wanted), [group, "__pid", "__local"]).groupBy(group, "name").agg(
+        F.max("__t").alias("t"), F.max(F.when(F.col("__side") == 0, F.col(value))).alias("a"),
+        F.max(F.when(F.col("__side") == 1, F.col(value))).alias("b"))
+    return found.select(group, "name", F.expr(
+        "CAST(IF(t >= 0.5D, b - (b - a) * (1 - t), a + (b - a) * t) AS double)").alias("q"))
 
 
 def sampled_quantiles(long_df: DataFrame, probs: dict[str, float], key_cols: list[str],
