@@ -34,5 +34,26 @@ def test_against_every_run(spark, size):
     assert sum(r.n_removed_lines for r in found) == sum(sum(bool(x.strip()) for x in (t or "").split("\n")) for _, t in rows) - sum(sum(bool(x.strip()) for x in (r.text or "").split("\n")) for r in found)
 
 
+def test_long_lines_and_short_passages_are_runs(spark):
+    notice, first, second = "All rights to this page are reserved by its publisher.", "Read more about this subject", "in our monthly letter to you"
+    rows = [(1, f"one\n{notice}\nYes.\n{first}\n{second}"), (2, f"{notice}\ntwo\nYes."), (3, f"three\n{first}\n{second}\nend"), (4, f"{second}\n{first}")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "two\nYes.", 3: "three\nend", 4: rows[3][1]}
+
+
+def test_maximal_runs_go_as_a_whole(spark):
+    rng = random.Random(9)
+    pool = [f"{i}" + "x" * rng.choice([0, 5, 15, 30, 60]) for i in range(14)]
+    texts = [rng.sample(pool, rng.randint(0, 9)) for _ in range(80)]
+    seen, left = set(), {}
+    for i, lines in enumerate(texts):
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if b - a >= 4 or sum(map(len, lines[a:b])) >= 50]
+        gone = {n for a, b in runs if tuple(lines[a:b]) in seen for n in range(a, b)}
+        seen.update(tuple(lines[a:b]) for a, b in runs)
+        left[i] = "\n".join(x for n, x in enumerate(lines) if n not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs, min_lines=4).collect()} == left
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
