@@ -36,6 +36,12 @@ def url_patterns(url: Column) -> Column:
     return F.array_distinct(F.array_append(parents, url_address(url)))
 
 
+def _entry_pattern(pattern: Column) -> Column:
+    """A list entry with its host in lower case; the case of a path counts, as in :func:`url_address`."""
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substring(pattern, F.length(host) + 1, F.length(pattern)))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """(list, pattern, since, until) from dated changes (list, pattern, action ``add`` or ``remove``, changed_at).
 
@@ -43,7 +49,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     time a removal counts. Changes without list, pattern or time are left out.
     """
     known = changes.where("list IS NOT NULL AND pattern IS NOT NULL AND changed_at IS NOT NULL AND action IN ('add', 'remove')")
-    states = known.groupBy("list", F.lower("pattern").alias("pattern"), "changed_at").agg(F.bool_and(F.col("action") == "add").alias("listed"))
+    states = known.groupBy("list", _entry_pattern(F.col("pattern")).alias("pattern"), "changed_at").agg(F.bool_and(F.col("action") == "add").alias("listed"))
     until = F.lead("changed_at").over(Window.partitionBy("list", "pattern").orderBy("changed_at"))
     return states.select("list", "pattern", "listed", F.col("changed_at").alias("since"), until.alias("until")).where("listed").drop("listed")
 

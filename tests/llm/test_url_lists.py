@@ -37,3 +37,10 @@ def test_captures_as_of_their_time(spark):
         (5, [], []), (6, [], []), (7, [], []), (8, [], []), (8, ["spam"], ["spam:bad.org"]), (8, ["spam"], ["spam:bad.org"]), (None, ["spam"], ["spam:bad.org"])], key=str)
     assert match_lists(table.limit(0), changes).count() == 0
     assert match_lists(table, changes.limit(0)).where("size(lists) > 0").count() == 0
+
+
+def test_paths_keep_their_case(spark):
+    changes = spark.createDataFrame([("urls", "Example.com/About", "add", day(1)), ("urls", "example.com/team", "add", day(1))], CHANGES)
+    captures = spark.createDataFrame([(1, "http://EXAMPLE.com/About", day(2)), (2, "http://example.com/about", day(2)), (3, "http://example.com/Team", day(2)), (4, "http://example.com/team/", day(2))],
+                                     "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id: r.patterns for r in match_lists(captures, changes).collect()} == {1: ["urls:example.com/About"], 2: [], 3: [], 4: ["urls:example.com/team"]}
