@@ -3,18 +3,22 @@
 Five shares describe a text: symbols, exclamation marks and capitals among
 its word characters, repeated words and repeated lines. A rule rejects
 documents whose share is at or above a cutoff. Cutoffs are not guessed:
-labelled documents, on which no rule was fitted before, show how many good
-documents each cutoff would reject, per stratum (such as a language). A
-cutoff is admissible if an exact binomial test shows, at the stated
-confidence, that it rejects at most its part of ``max_false_rejection`` of
-all good documents of the stratum.
-
-Every stratum runs five rules, so a rule's test gets the fifth part of the
-risk, and the error probability is split over all rules and strata
-(Bonferroni). Within a rule, cutoffs are tested from the highest down until
-one fails. They reject ever more documents, so this fixed sequence needs no
-further correction. Of the admissible cutoffs the one that removes most bad
-documents is taken, with a good one counting as much as ``GOOD_WEIGHT`` bad.
+labelled documents show, per stratum (such as a language), how many good
+documents all rules together would reject.
+
+A third of the good labels and the bad ones draw up a plan: which rule comes
+first, and how far its cutoff may come down. The plan is a row of steps, each
+of which lowers one cutoff by a thousandth, so rules reject ever more. The
+other good labels, which had no say in it, test the steps in that order: a
+step is admissible if an exact binomial test shows that the rules as they
+then stand reject at most ``max_false_rejection`` of all good documents of
+the stratum. The first step that fails ends the row, so its steps need no
+correction for their number.
+
+The error probability is split over the strata. A stratum whose whole plan
+passes needs its part no more and leaves it to the others (Holm's step-down).
+Of the admissible steps the one that removes most bad documents is taken,
+with a good one counting as much as ``GOOD_WEIGHT`` bad.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ RULES = ["symbols", "marks", "capitals", "repeated_words", "repeated_lines"]
 GOOD_WEIGHT = 10
 # Shares are counted in thousandths: so many cutoffs a rule has.
 STEPS = 1000
+# One in so many good labels helps to draw up the plan; the others test it.
+PLANNING = 3
 
 
 def measure_text(text: str) -> tuple[list[int], list[int]]:
@@ -108,22 +114,35 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
-def choose_cutoff(good: dict[int, int], bad: dict[int, int], n_good: int, risk: float, error: float) -> int | None:
-    """The best admissible cutoff of one rule in one stratum, or None.
+def lowest_cutoff(good: dict[int, int], bad: dict[int, int]) -> tuple[int, int | None]:
+    """How much a rule gains by its best cutoff, and that cutoff (None if it gains nothing).
 
-    ``good`` and ``bad`` count labelled documents by share; a cutoff rejects
+    ``good`` and ``bad`` count planning documents by share; a cutoff rejects
     shares at or above it.
     """
-    lost = caught = 0
-    best, gain = None, 0
+    gain, best, so_far = 0, None, 0
     for share in sorted((s for s in {*good, *bad} if s > 0), reverse=True):
-        lost += good.get(share, 0)
-        caught += bad.get(share, 0)
-        if binomial_tail(lost, n_good, risk) > error:
-            break
-        if caught - GOOD_WEIGHT * lost > gain:
-            best, gain = share, caught - GOOD_WEIGHT * lost
-    return best
+        so_far += bad.get(share, 0) - GOOD_WEIGHT * PLANNING * good.get(share, 0)
+        if so_far > gain:
+            gain, best = so_far, share
+    return gain, best
+
+
+def _plan(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per rule of a stratum its lowest cutoff and its turn; rules that gain most come first."""
+    found = {}
+    for rule in RULES:
+        own = rows[rows.rule == rule]
+        found[rule] = lowest_cutoff(*[dict(zip(own["share"].tolist(), own[c].tolist(), strict=True)) for c in ("good", "bad")])
+    turns = sorted(RULES, key=lambda rule: -found[rule][0])
+    out = {"stratum": rows.stratum.iloc[0]} | {r: found[r][1] for r in RULES} | {f"{r}_turn": turns.index(r) for r in RULES}
+    return pd.DataFrame([out]).astype({r: "Int32" for r in RULES})
+
+
+def _cutoffs_at(step: int, plan: dict[str, int | None], turns: dict[str, int]) -> dict[str, int | None]:
+    """The cutoffs as they stand after a step: earlier rules are all the way down, later ones off."""
+    turn, lowered = divmod(step, STEPS + 1)
+    return {r: plan[r] if turns[r] < turn else STEPS - lowered if turns[r] == turn else None for r in RULES}
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, id_column: str = "doc_id", stratum_column: str = "lang",
@@ -137,25 +156,52 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, id_column: str = "doc_
     labelled both ways counts as good; null ids and labels are left out, and
     a null stratum is the empty one.
     """
-    judged = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col(id_column).alias("__id")).agg(F.max("quality").alias("__good"))
-    shares = (measured.where(~F.col("base_failed")).select(F.col(id_column).alias("__id"), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), "shares")
-              .join(judged, "__id"))
-    counts = stage_table(
-        shares.select("stratum", "__good", F.explode(F.map_from_arrays(F.array(*[F.lit(r) for r in RULES]), F.array(*[f"shares.{r}" for r in RULES]))).alias("rule", "share"))
-        .groupBy("stratum", "rule", "share").agg(F.sum("__good").alias("good"), F.sum(1 - F.col("__good")).alias("bad")), "rule-counts")
-    strata = max(1, counts.select("stratum").distinct().count())
-    risk, error = max_false_rejection / len(RULES), error_probability / len(RULES) / strata
+    judged = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col(id_column).alias("__id")).agg(F.max("quality").alias("good"))
+    planning = F.pmod(F.xxhash64("__id"), F.lit(PLANNING)) == 0
+    known = stage_table(
+        measured.where(~F.col("base_failed")).select(F.col(id_column).alias("__id"), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), "shares")
+        .join(judged, "__id").select("stratum", "shares", "good", (planning & (F.col("good") == 1)).alias("planning")), "judged")
+    counts = (known.where("planning OR good = 0")
+              .select("stratum", "good", F.explode(F.map_from_arrays(F.array(*[F.lit(r) for r in RULES]), F.array(*[f"shares.{r}" for r in RULES]))).alias("rule", "share"))
+              .groupBy("stratum", "rule", "share").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
+    columns = ", ".join(f"{r} int, {r}_turn int" for r in RULES)
+    plans = stage_table(counts.groupBy("stratum").applyInPandas(_plan, f"stratum string, {columns}"), "rule-plans")
+
+    # The first step that rejects a document; null if none does.
+    step = F.least(*[F.when(F.col(f"shares.{r}") >= F.col(r), F.col(f"{r}_turn") * (STEPS + 1) + STEPS - F.col(f"shares.{r}")) for r in RULES])
+    tested = F.when(F.col("planning"), 0).otherwise(F.col("good"))
+    steps = stage_table(
+        known.join(plans, "stratum").withColumn("step", step).groupBy("stratum", *RULES, *[f"{r}_turn" for r in RULES], "step")
+        .agg(F.sum(tested).alias("tested"), F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")), "rule-steps")
+
+    def test_plan(rows: pd.DataFrame) -> pd.DataFrame:
+        n, lost = int(rows.tested.sum()), int(rows.tested[rows.step.notna()].sum())
+        return pd.DataFrame({"least": [binomial_tail(0, n, max_false_rejection)], "whole": [binomial_tail(lost, n, max_false_rejection)]})
+
+    # Strata that no result could let pass, for want of labels, need no part of the error.
+    tests = stage_table(steps.groupBy("stratum").applyInPandas(test_plan, "least double, whole double").where(F.col("least") <= error_probability), "plan-tests")
+    strata = tests.count()
+    waiting, before = max(1, strata), 0
+    while waiting != before:
+        before = waiting
+        waiting = max(1, strata - tests.where(F.col("whole") <= error_probability / waiting).count())
+    error = error_probability / waiting
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": rows.stratum.iloc[0]}
-        for rule in RULES:
-            own = rows[rows.rule == rule]
-            good = dict(zip(own["share"].tolist(), own["good"].tolist(), strict=True))
-            bad = dict(zip(own["share"].tolist(), own["bad"].tolist(), strict=True))
-            out[rule] = choose_cutoff(good, bad, sum(good.values()), risk, error)
-        return pd.DataFrame([out]).astype({r: "Int32" for r in RULES})
-
-    return stage_table(counts.groupBy("stratum").applyInPandas(choose, f"stratum string, {', '.join(f'{r} int' for r in RULES)}"), "cutoffs")
+        n, lost, gain, most, best = int(rows.tested.sum()), 0, 0, 0, None
+        for at in rows[rows.step.notna()].sort_values("step").itertuples():
+            lost += int(at.tested)
+            if binomial_tail(lost, n, max_false_rejection) > error:
+                break
+            gain += int(at.bad) - GOOD_WEIGHT * int(at.good)
+            if gain > most:
+                most, best = gain, int(at.step)
+        row = rows.iloc[0]
+        plan = {r: None if pd.isna(row[r]) else int(row[r]) for r in RULES}
+        cutoffs = dict.fromkeys(RULES) if best is None else _cutoffs_at(best, plan, {r: int(row[f"{r}_turn"]) for r in RULES})
+        return pd.DataFrame([{"stratum": row.stratum} | cutoffs]).astype({r: "Int32" for r in RULES})
+
+    return stage_table(steps.groupBy("stratum").applyInPandas(choose, f"stratum string, {', '.join(f'{r} int' for r in RULES)}"), "cutoffs")
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum_column: str = "lang") -> DataFrame:

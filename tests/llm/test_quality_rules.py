@@ -3,6 +3,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from regiostat.llm.quality_rules import apply_cutoffs, binomial_tail, learn_cutoffs, measure_quality, measure_text
 
@@ -49,7 +50,14 @@ def test_rules_reject_bad_and_spare_small_strata(spark):
     kept = {r.doc_id: (r.lang, r.kept) for r in apply_cutoffs(measured, learn_cutoffs(measured, labels)).collect()}
     assert len(kept) == 3000
     for i, (lang, keep) in kept.items():
-        assert keep == (i % 4 != 0 or lang != "en"), (i, lang)
+        assert keep == (i % 4 != 0 or lang == "rare"), (i, lang)
+
+
+def test_a_few_hundred_labels_give_cutoffs(spark):
+    docs, labels = corpus(spark, 400)
+    measured = measure_quality(docs.withColumn("lang", F.lit("en")))
+    kept = {r.doc_id for r in apply_cutoffs(measured, learn_cutoffs(measured, labels)).where("kept").collect()}
+    assert kept == {i for i in range(400) if i % 4}
 
 
 def test_odd_rows(spark):
@@ -62,5 +70,4 @@ def test_odd_rows(spark):
 
 
 def measure_column():
-    from pyspark.sql import functions as F
     return F.lit("an input column of this name")
