@@ -7,8 +7,9 @@ by the footrule distance of the two orders (how far each pivot moved), and
 compares the better share with the true measure.
 
 The share is a part of what was found, not a number, so a query sees as much
-of a large table as of a small one. Long lists are cut into parts that
-different tasks search.
+of a large table as of a small one. Long lists are cut into parts, and the
+queries that visit a list into blocks; each part meets each block in a task
+of bounded size.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.session import stage_table
@@ -29,6 +30,8 @@ POSTED = 8
 VISITED = 14
 SHARE = 0.6
 PART = 20_000
+QUERIES = 20_000
+GROUP = ["pivot", "part", "block"]
 
 
 def orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -89,6 +92,25 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
     return found.where(F.size("vector") == (length["n"] if length else 0))
 
 
+def _pieces(rows: DataFrame, size: int) -> Column:
+    """Into how many pieces of about ``size`` rows the rows of a pivot are cut; 1 for a pivot without rows."""
+    # One row per pivot.
+    counts = {r["pivot"]: -(-r["count"] // size) for r in rows.groupBy("pivot").count().collect()} or {0: 1}
+    known = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, F.col("pivot").cast("int")), F.lit(1)).cast("int")
+
+
+def meeting_groups(told: DataFrame, is_query: str) -> tuple[DataFrame, DataFrame]:
+    """Queries and posted vectors with the groups (``GROUP``) in which they meet, each pair once for a pivot."""
+    asked = told.where(is_query).select("*", F.explode(F.slice("nearest", 1, VISITED)).alias("pivot"))
+    posts = told.select("*", F.explode(F.slice("nearest", 1, POSTED)).alias("pivot"))
+    parts, blocks = _pieces(posts, PART), _pieces(asked, QUERIES)
+    one = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    return (asked.select("*", one(blocks).alias("block"), every(parts).alias("part")),
+            posts.select("*", one(parts).alias("part"), every(blocks).alias("block")))
+
+
 def nearest(table: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors with the largest inner product found for each query.
 
@@ -109,13 +131,7 @@ def nearest(table: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(orders(values, pivots).tolist(), pa.list_(pa.int16()))], ["id", "vector", "nearest"])
 
     told = stage_table(vectors.mapInArrow(describe, "id long, vector array<double>, nearest array<smallint>"), "permutations")
-    posts = told.select("*", F.explode(F.slice("nearest", 1, POSTED)).alias("pivot"))
-    # One row per pivot.
-    parts = {r["pivot"]: -(-r["count"] // PART) for r in posts.groupBy("pivot").count().collect()}
-    split = F.create_map(*[F.lit(x) for p, n in parts.items() for x in (p, n)]) if parts else F.create_map(F.lit(0), F.lit(1))
-    posts = posts.withColumn("part", F.pmod(F.xxhash64("id"), F.element_at(split, F.col("pivot").cast("int"))).cast("int"))
-    asked = (told.where(is_query).select("*", F.explode(F.slice("nearest", 1, VISITED)).alias("pivot"))
-             .select("*", F.explode(F.sequence(F.lit(0), F.coalesce(F.try_element_at(split, F.col("pivot").cast("int")), F.lit(1)).cast("int") - 1)).alias("part")))
+    asked, posts = meeting_groups(told, is_query)
 
     def search(queries: pa.Table, listed: pa.Table) -> pa.Table:
         found: tuple[list, list, list] = ([], [], [])
@@ -126,6 +142,6 @@ def nearest(table: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_
             found = search_part(*arrays(queries), *arrays(listed), queries["pivot"][0].as_py(), count, k)
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.float64())})
 
-    pairs = asked.groupBy("pivot", "part").cogroup(posts.groupBy("pivot", "part")).applyInArrow(search, "query_id long, vec_id long, score double")
+    pairs = asked.groupBy(*GROUP).cogroup(posts.groupBy(*GROUP)).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from regiostat.llm import permutation_index
 from regiostat.llm.permutation_index import nearest
 
 
@@ -43,3 +44,15 @@ def test_odd_rows(spark):
     table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, rank int")
     assert [tuple(r) for r in nearest(table, "id % 3 = 0").orderBy("query_id", "rank").collect()] == [(0, 1, 1, 0.5), (0, 2, 9, 0.5), (9, 1, 0, 0.5), (9, 2, 1, 0.5)]
     assert nearest(table.limit(0), "true").count() == 0
+
+
+def test_groups_of_a_hot_pivot_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "PART", 200)
+    monkeypatch.setattr(permutation_index, "QUERIES", 50)
+    told = spark.range(1000).selectExpr("id", "array(1D) AS vector", "array(3S) AS nearest")
+    asked, posts = permutation_index.meeting_groups(told, "id % 2 = 0")
+    group = permutation_index.GROUP
+    assert asked.groupBy(*group).count().agg({"count": "max"}).first()[0] < 100
+    assert posts.groupBy(*group).count().agg({"count": "max"}).first()[0] < 300
+    pairs = asked.select(*group, "id").join(posts.select(*group, posts["id"].alias("other")), group)
+    assert pairs.count() == pairs.select("id", "other").distinct().count() == 500 * 1000
