@@ -12,9 +12,12 @@ are first dealt out by content. Every string of ``length`` bytes owns an
 anchor: its ``ANCHOR_BYTES``-gram with the smallest hash. Equal strings own
 equal anchors, so
 
-1. blocks ask which of their anchors occur in a second document;
-2. strings with such an anchor go to the anchor's bucket, neighbours with
-   the same anchor as one piece of text, equal pieces of a block once;
+1. blocks ask which of their anchors occur in a second document, and which
+   are frequent;
+2. strings with a shared anchor go to the anchor's bucket, neighbours with
+   the same anchor as one piece of text, equal pieces of a block once.
+   Strings of a frequent anchor go one by one to the bucket of their own
+   hash instead, so that no bucket gets them all;
 3. each bucket sorts its suffixes, finds the intervals and answers which
    strings have an earlier document;
 4. blocks cut the covered bytes out of their texts.
@@ -38,6 +41,10 @@ from regiostat.session import stage_table
 ANCHOR_BYTES = 20
 # Text per bucket: its anchors, and the strings that share one, fit in a task many times over.
 BUCKET_BYTES = 4 << 20
+# An anchor with more distinct pieces, added up over blocks, is frequent.
+FREQUENT = 1 << 14
+# Up to so many runs of an anchor in a block are counted without a look at their text.
+_FEW = 8
 # Texts are hashed in pieces that stay in the cache.
 _PIECE = 1 << 15
 # Turns in which a bucket sorts its suffixes; each needs memory for its share only.
@@ -111,20 +118,40 @@ class _Block:
         self.first, self.end, self.key = string_runs(self.data, self.offsets, length)
         self.doc = self.ids[np.searchsorted(self.offsets, self.first, "right") - 1] if len(self.first) else np.empty(0, np.int64)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct anchors in order, and whether more than one document here has each."""
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct anchors in order, whether more than one document here has each, and its number of distinct pieces."""
         order = np.argsort(self.key)
         keys = self.key[order]
         heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
         if not len(heads):
-            return keys, np.empty(0, bool)
+            return keys, np.empty(0, bool), np.empty(0, np.uint32)
         docs = self.doc[order]
-        return keys[heads], np.minimum.reduceat(docs, heads) != np.maximum.reduceat(docs, heads)
+        shared = np.minimum.reduceat(docs, heads) != np.maximum.reduceat(docs, heads)
+        counts = np.diff(np.append(heads, len(keys)))
+        many = np.flatnonzero(counts > _FEW)
+        if len(many):
+            runs = order[np.repeat(counts > _FEW, counts)]
+            owner = np.repeat(np.arange(len(many)), counts[many])
+            texts = self._text_hashes(runs)
+            by_text = np.lexsort((texts, owner))
+            new = np.ones(len(runs), bool)
+            new[1:] = (np.diff(owner[by_text]) != 0) | (texts[by_text][1:] != texts[by_text][:-1])
+            counts[many] = np.bincount(owner[by_text][new], minlength=len(many))
+        return keys[heads], shared, counts.astype(np.uint32)
+
+    def _text_hashes(self, runs: np.ndarray) -> np.ndarray:
+        """A hash of each run's text."""
+        sizes = self.end[runs] - self.first[runs] + self.length - 1
+        width = 2 * self.length - min(ANCHOR_BYTES, self.length)
+        parts = [_row_hashes(_rows_of(self.data, self.first[runs[i:i + _PIECE]], sizes[i:i + _PIECE], width)) for i in range(0, len(runs), _PIECE)]
+        return np.concatenate(parts)
 
-    def select(self, shared: np.ndarray) -> None:
-        """Keep only the runs whose anchor is shared (flags in the order of :meth:`anchors`)."""
+    def select(self, shared: np.ndarray, frequent: np.ndarray) -> None:
+        """Keep only the runs whose anchor is shared, and note which are frequent (flags in the order of :meth:`anchors`)."""
         keys = np.unique(self.key)
-        keep = shared[np.searchsorted(keys, self.key)] if len(keys) else np.empty(0, bool)
+        number = np.searchsorted(keys, self.key)
+        keep = shared[number] if len(keys) else np.empty(0, bool)
+        self.frequent = frequent[number[keep]] if len(keys) else keep
         self.first, self.end, self.key, self.doc = (x[keep] for x in (self.first, self.end, self.key, self.doc))
 
     def pieces(self) -> "_Pieces":
@@ -142,6 +169,17 @@ def _rows_of(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, width: int)
     return rows
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of bytes."""
+    padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    padded[:, :rows.shape[1]] = rows
+    found = np.zeros(len(rows), np.uint64)
+    for i, word in enumerate(padded.view(np.uint64).T):
+        found = (found ^ word) * _ODD[i % 5]
+        found ^= found >> np.uint64(29)
+    return (found ^ (found >> np.uint64(32))) * _ODD[5]
+
+
 def _same_as_last(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Per row in the given order: does it equal the one before?"""
     same = np.zeros(len(order), bool)
@@ -172,6 +210,48 @@ class _Pieces:
         self.docs = np.minimum.reduceat(docs[order], heads) if len(heads) else np.empty(0, np.int64)
 
 
+class _Questions:
+    """What a block asks the buckets, by key: its pieces, and those of frequent anchors as single strings."""
+
+    def __init__(self, block: _Block):
+        pieces, length = block.pieces(), block.length
+        self.pieces, self.starts = pieces, pieces.sizes - length + 1
+        self.rows, self.sizes, self.keys, self.docs = pieces.rows, pieces.sizes, pieces.keys, pieces.docs
+        self.cut = np.zeros(len(pieces.sizes), bool)
+        self.cut[pieces.of[block.frequent]] = True
+        if not self.cut.any():
+            return
+        cut, whole = np.flatnonzero(self.cut), np.flatnonzero(~self.cut)
+        self.owner = np.repeat(cut, self.starts[cut])
+        step = np.arange(len(self.owner)) - np.repeat(np.cumsum(self.starts[cut]) - self.starts[cut], self.starts[cut])
+        texts = np.lib.stride_tricks.sliding_window_view(pieces.rows, length, axis=1)[self.owner, step]
+        self.strings = _Pieces(texts, np.full(len(texts), length), _row_hashes(texts) >> np.uint64(16), pieces.docs[self.owner])
+        del texts
+        keys = np.concatenate((pieces.keys[whole], self.strings.keys))
+        self.order = np.argsort(keys, kind="stable")
+        filled = np.zeros((len(self.strings.rows), pieces.rows.shape[1]), np.uint8)
+        filled[:, :length] = self.strings.rows
+        self.rows = np.concatenate((pieces.rows[whole], filled))[self.order]
+        self.sizes = np.concatenate((pieces.sizes[whole], self.strings.sizes))[self.order]
+        self.docs = np.concatenate((pieces.docs[whole], self.strings.docs))[self.order]
+        self.keys = keys[self.order]
+
+    def by_piece(self, answers: np.ndarray) -> np.ndarray:
+        """The answers to all questions as one flag for each string of each piece."""
+        if not self.cut.any() or not len(answers):
+            return answers
+        counts = self.sizes - (self.strings.rows.shape[1] - 1)
+        begin = np.empty(len(counts), np.int64)
+        begin[self.order] = np.cumsum(counts) - counts
+        starts = self.starts[~self.cut]
+        step = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
+        single = np.repeat(self.cut, self.starts)
+        found = np.empty(len(single), bool)
+        found[~single] = answers[np.repeat(begin[:len(starts)], starts) + step]
+        found[single] = answers[begin[len(starts) + self.strings.of]] | (self.pieces.docs[self.owner] > self.strings.docs[self.strings.of])
+        return found
+
+
 def _bits(flags: np.ndarray) -> bytes:
     return shrink(np.packbits(flags))
 
@@ -234,35 +314,38 @@ def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column
     docs = docs.select(*[f"`{c}`" for c in docs.columns if c not in added])
     blocks = stage_blocks(docs, text_column)
     buckets = max(1, -(-total_text(blocks) // BUCKET_BYTES))
+    most = FREQUENT
 
     def ask_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch["block"].to_pylist(), batch["payload"], strict=True):
-                keys, shared = _Block(payload.as_buffer(), id_column, text_column, length).anchors()
+                keys, shared, counts = _Block(payload.as_buffer(), id_column, text_column, length).anchors()
                 yield from _parcels(number, _split(keys, buckets), lambda a, b: {
-                    "keys": shrink(np.diff(keys[a:b], prepend=np.uint64(0))), "shared": _bits(shared[a:b])})
+                    "keys": shrink(np.diff(keys[a:b], prepend=np.uint64(0))), "shared": _bits(shared[a:b]), "counts": shrink(counts[a:b])})
 
     def answer_anchors(table: pa.Table) -> pa.Table:
         sent = [np.cumsum(expand(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
         shared = [_flags(x.as_py(), len(k)) for x, k in zip(table["shared"], sent, strict=True)]
+        pieces = np.concatenate([expand(x.as_py(), np.uint32) for x in table["counts"]])
         keys, number, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        frequent = np.bincount(number, pieces, len(keys)) > most
         known = counts > 1
         known[number[np.concatenate(shared)]] = True
-        return _replies(table, known[number], [len(k) for k in sent])
+        return _replies(table, np.stack((known, frequent), axis=1)[number].reshape(-1), [2 * len(k) for k in sent])
 
-    anchors = blocks.select("block", "payload").mapInArrow(ask_anchors, "bucket int, block long, keys binary, shared binary")
+    anchors = blocks.select("block", "payload").mapInArrow(ask_anchors, "bucket int, block long, keys binary, shared binary, counts binary")
     shared = stage_table(anchors.groupBy("bucket").applyInArrow(answer_anchors, _REPLY), "shared-anchors")
 
     def ask_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload, replies in zip(batch["block"].to_pylist(), batch["payload"], batch["replies"], strict=True):
                 block = _selected(payload, replies, id_column, text_column, length)
-                pieces = block.pieces()
-                texts = pieces.rows[np.arange(pieces.rows.shape[1]) < pieces.sizes[:, None]]
-                ends = np.concatenate(([0], np.cumsum(pieces.sizes)))
-                yield from _parcels(number, _split(pieces.keys, buckets), lambda a, b: {
-                    "texts": shrink(texts[ends[a]:ends[b]]), "sizes": shrink(pieces.sizes[a:b].astype(np.uint32)),
-                    "docs": shrink(pieces.docs[a:b])})
+                asked = _Questions(block)
+                texts = asked.rows[np.arange(asked.rows.shape[1]) < asked.sizes[:, None]]
+                ends = np.concatenate(([0], np.cumsum(asked.sizes)))
+                yield from _parcels(number, _split(asked.keys, buckets), lambda a, b: {
+                    "texts": shrink(texts[ends[a]:ends[b]]), "sizes": shrink(asked.sizes[a:b].astype(np.uint32)),
+                    "docs": shrink(asked.docs[a:b])})
 
     def answer_strings(table: pa.Table) -> pa.Table:
         sizes = [expand(x.as_py(), np.uint32).astype(np.int64) for x in table["sizes"]]
@@ -287,10 +370,11 @@ def remove_earlier_spans(docs: DataFrame, id_column: str = "doc_id", text_column
             for payload, replies in zip(batch["payload"], batch["replies"], strict=True):
                 replies = replies.as_py() or []
                 block = _selected(payload, [r for r in replies if r["bucket"] < buckets], id_column, text_column, length)
-                pieces = block.pieces()
-                starts = pieces.sizes - length + 1
-                asked = np.concatenate(([0], np.cumsum(starts)))
-                answers = _ordered([r for r in replies if r["bucket"] >= buckets])
+                questions = _Questions(block)
+                pieces = questions.pieces
+                asked = np.concatenate(([0], np.cumsum(questions.starts)))
+                answers = questions.by_piece(_ordered([r for r in replies if r["bucket"] >= buckets]))
+                del questions
                 begins = np.zeros(len(block.data), np.int8)
                 for low in range(0, len(block.first) if len(answers) else 0, _PIECE):
                     first, of = block.first[low:low + _PIECE], pieces.of[low:low + _PIECE]
@@ -338,7 +422,7 @@ def _ordered(replies: list[dict]) -> np.ndarray:
 def _selected(payload, replies, id_column: str, text_column: str, length: int) -> _Block:
     block = _Block(payload.as_buffer(), id_column, text_column, length)
     replies = replies if isinstance(replies, list) else replies.as_py() or []
-    block.select(_ordered(replies))
+    block.select(*_ordered(replies).reshape(-1, 2).T)
     return block
 
 

@@ -1,5 +1,9 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from regiostat.llm import span_dedup
 from regiostat.llm.line_dedup import remove_repeated_lines
 from regiostat.llm.span_dedup import remove_earlier_spans
 
@@ -49,6 +53,33 @@ def test_against_every_string(spark):
     assert actual(spark, rows, 24) == expected(rows, 24)
 
 
+def test_strings_of_a_frequent_anchor_spread(spark, monkeypatch):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    footer, passage = text(35), text(90)
+    rows = [(i, text(60) + (passage if i % 7 == 0 else "") + footer + text(60)) for i in range(300)]
+    rows += [(400 + i, "x" + rows[i][1][20:]) for i in range(0, 300, 9)] + [(7, rows[8][1]), (None, rows[5][1])]
+    for most in (0, 20, span_dedup.FREQUENT):
+        monkeypatch.setattr(span_dedup, "FREQUENT", most)
+        assert actual(spark, rows) == expected(rows, 50)
+
+
+def test_questions_about_a_frequent_anchor_have_many_keys():
+    rng = random.Random(2)
+    footer = "a footer that is in every document"
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(60)) + footer + "".join(rng.choice("abcdefgh") for _ in range(60)) for _ in range(200)]
+    sink = pa.BufferOutputStream()
+    table = pa.table({"doc_id": range(200), "text": texts})
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    block = span_dedup._Block(sink.getvalue(), "doc_id", "text", 50)
+    keys, shared, counts = block.anchors()
+    assert counts.max() > 100
+    block.select(shared, counts > 100)
+    asked = span_dedup._Questions(block)
+    assert np.unique(asked.keys, return_counts=True)[1].max() <= 100
+
+
 def test_empty_table(spark):
     assert actual(spark, []) == []
 
