@@ -31,10 +31,13 @@ def _normalise(s: Column) -> Column:
     )
 
 
-def _to_finite(normal: Column) -> Column:
+def _finite_or_null(normal: Column) -> Column:
     value = F.when(normal.rlike(_DECIMAL), normal.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value).otherwise(F.lit(0.0))
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
+def _to_finite(normal: Column) -> Column:
+    return F.coalesce(_finite_or_null(normal), F.lit(0.0))
 
 
 def with_locale_numbers(df: DataFrame, columns: dict) -> DataFrame:
@@ -63,6 +66,11 @@ def parse_locale_number(c) -> Column:
     return _to_finite(_normalise(_strip_noise(c)))
 
 
+def read_locale_number(c) -> Column:
+    """Like :func:`parse_locale_number`, but null where a text holds no number, so a written 0 stays apart."""
+    return _finite_or_null(_normalise(_strip_noise(c)))
+
+
 def truncate_to_long(c) -> Column:
     """Drop the fraction toward zero; values beyond the long range give null."""
     return _col(c).try_cast("long")

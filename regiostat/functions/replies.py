@@ -36,11 +36,14 @@ _LENIENT = {"allowUnquotedControlChars": "true"}
 def is_one_json_object(text) -> Column:
     """True when a text is one JSON object and nothing else; null for null.
 
-    Inside brackets, whatever follows the object either breaks the array or adds to it.
+    Inside brackets, whatever follows the object either breaks the array or
+    adds to it, unless it closes the bracket and opens another. Such a text
+    breaks the object that holds it as its only value.
     """
     t = F.regexp_replace(_col(text), _EDGE_SPACE, "")
     values = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(T.StringType()), _LENIENT)
-    return t.startswith("{") & t.endswith("}") & F.coalesce(F.size(values) == 1, F.lit(False))
+    fields = F.from_json(F.concat(F.lit('{"value":'), t, F.lit("}")), "value string", _LENIENT)
+    return t.startswith("{") & t.endswith("}") & F.coalesce((F.size(values) == 1) & fields["value"].isNotNull(), F.lit(False))
 
 
 def parse_envelope(body) -> Column:

@@ -107,7 +107,17 @@ class CleanResult:
     rejects: DataFrame
 
 
-def latest_regency_rows(raw: DataFrame, remap: DataFrame) -> DataFrame:
+# The current row of a region is the one that is greatest in these columns, compared in turn.
+CURRENT_ORDER = ["scraped_at", "received_at", "source_id", "page_no", "row_pos", "cells"]
+
+
+def keyed_regency_rows(raw: DataFrame, remap: DataFrame) -> DataFrame:
+    """Typeable region rows with the province_id and regency_no they belong to."""
+    return remap_ids(typeable_rows(raw), remap).withColumn(
+        "regency_no", truncate_to_long(parse_locale_number(cell("cells", 0))))
+
+
+def latest_regency_rows(raw: DataFrame, remap: DataFrame, order: list[str] = CURRENT_ORDER) -> DataFrame:
     """Typeable region rows reduced to the current one per (province_id, regency_no).
 
     The winner has the latest scraped_at, then received_at, then the greatest
@@ -115,10 +125,8 @@ def latest_regency_rows(raw: DataFrame, remap: DataFrame) -> DataFrame:
     a struct, so it is commutative: any batching of the rows gives the same
     winner, and the aggregate combines on the map side before the shuffle.
     """
-    keyed = remap_ids(typeable_rows(raw), remap).withColumn(
-        "regency_no", truncate_to_long(parse_locale_number(cell("cells", 0))))
-    order = F.struct("scraped_at", "received_at", "source_id", "page_no", "row_pos", "cells")
-    return (keyed.groupBy("province_id", "regency_no").agg(F.max(order).alias("w"))
+    keyed = keyed_regency_rows(raw, remap)
+    return (keyed.groupBy("province_id", "regency_no").agg(F.max(F.struct(*order)).alias("w"))
             .select("province_id", "regency_no", "w.*"))
 
 

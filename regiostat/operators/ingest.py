@@ -20,7 +20,7 @@ def data_rows(rows: DataFrame) -> DataFrame:
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
-    """One row per (source_id, scrape_date, cells) with its first snapshot and position.
+    """One row per (source_id, scrape_date, cells) with the time, snapshot and position it was first seen at.
 
     First is the smallest (fetched_at, snapshot_id, row_pos). The minimum is
     combined on the map side, so a source with a third of all pages never
@@ -30,6 +30,7 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     return (data_rows(rows).withColumn("scrape_date", F.to_date("fetched_at"))
             .groupBy("source_id", "scrape_date", "cells").agg(first.alias("__f"))
             .select("source_id", "scrape_date", "cells",
+                    F.col("__f.fetched_at").alias("first_fetched_at"),
                     F.col("__f.snapshot_id").alias("first_snapshot_id"),
                     F.col("__f.row_pos").alias("first_row_pos")))
 

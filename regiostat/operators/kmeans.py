@@ -247,31 +247,39 @@ def best_per_k(cands: list[Candidate]) -> dict[int, Candidate]:
     return best
 
 
-def polish(pts: DataFrame, cols: list[str], centers: np.ndarray,
-           max_iter: int = MAX_ITER) -> np.ndarray:
-    """Lloyd steps until the assignment no longer changes (a fixed point).
+def polish_all(pts: DataFrame, cols: list[str], centers: dict[int, np.ndarray],
+               max_iter: int = MAX_ITER) -> dict[int, tuple[np.ndarray, float]]:
+    """(centres, inertia) of each candidate after Lloyd steps until its assignment no longer changes.
 
-    At the fixed point every centre is the mean of its members and every
-    point is nearest its own centre.
+    At this fixed point every centre is the mean of its members and every
+    point is nearest its own centre. All candidates share the passes.
     """
-    d = len(cols)
-    c = np.array(centers, dtype=np.float64)
-    for _ in range(max_iter):
-        st = _lloyd_pass(pts, d, {0: c})[0]
-        new = c.copy()
-        nz = st["cnt"] > 0
-        new[nz] = st["sum"][nz] / st["cnt"][nz][:, None]
-        moved = float(((new - c) ** 2).sum())
-        c = new
-        if moved <= _STILL:
+    moving = {c: np.array(v, dtype=np.float64) for c, v in centers.items()}
+    done: dict[int, tuple[np.ndarray, float]] = {}
+    for step in range(max_iter):
+        if not moving:
             break
-    return c
+        stats = _lloyd_pass(pts, len(cols), moving)
+        for c, old in list(moving.items()):
+            new, members = old.copy(), stats[c]["cnt"]
+            new[members > 0] = stats[c]["sum"][members > 0] / members[members > 0][:, None]
+            if float(((new - old) ** 2).sum()) <= _STILL or step == max_iter - 1:
+                done[c] = new, stats[c]["cost"]
+                del moving[c]
+            else:
+                moving[c] = new
+    return done
+
+
+def polish(pts: DataFrame, cols: list[str], centers: np.ndarray, max_iter: int = MAX_ITER) -> np.ndarray:
+    """The fixed point that Lloyd steps reach from ``centers``; no centres stay none."""
+    return polish_all(pts, cols, {0: centers}, max_iter)[0][0]
 
 
 def sort_centers(centers: np.ndarray) -> np.ndarray:
     """Centres in ascending order, comparing coordinates in feature order."""
     order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
-    return np.asarray(centers)[order]
+    return np.asarray(centers)[order] if order else np.asarray(centers)
 
 
 def nearest_center(cols: list[str], centers: np.ndarray) -> tuple[F.Column, F.Column]:
@@ -279,7 +287,10 @@ def nearest_center(cols: list[str], centers: np.ndarray) -> tuple[F.Column, F.Co
 
     A native expression: the centres are literals, the distance is plain
     arithmetic, and the minimum is taken over (distance, label) structs.
+    Without centres both are null.
     """
+    if not len(centers):
+        return F.lit(None).cast("int"), F.lit(None).cast("double")
     cands = []
     for j, c in enumerate(np.asarray(centers)):
         sq = None

@@ -88,3 +88,18 @@ def cascade_replace(target: DataFrame, updates: DataFrame, parent: str) -> DataF
     parents = updates.select(parent).distinct()
     kept = target.join(parents, parent, "left_anti").select(*cols)
     return kept.unionByName(updates.select(*cols))
+
+
+def table_diff(old: DataFrame, new: DataFrame, key: str, compared: list[str]) -> DataFrame:
+    """What an upsert of ``new`` into ``old`` does to each key: (key, action, changed_columns, old, new).
+
+    'insert' and 'keep' are keys that only the new or only the old table has;
+    'replace' names the compared columns that differ, a null differing from
+    every value. ``old`` and ``new`` are the rows as structs, null where
+    there is none. Both tables have one row for each key.
+    """
+    pairs = (old.select(F.col(key), F.struct("*").alias("old"))
+             .join(new.select(F.col(key), F.struct("*").alias("new")), key, "full"))
+    action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "keep").otherwise("replace")
+    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in compared]), lambda c: c.isNotNull())
+    return pairs.select(key, action.alias("action"), F.when(action == "replace", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"), "old", "new")

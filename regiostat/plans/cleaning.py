@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from regiostat.functions.numbers import parse_locale_number
 from regiostat.functions.text import cell, fold_upper, strip_ws
 from regiostat.operators import cleaning as ops
+from regiostat.operators import figures
 from regiostat.plans.base import (
     clean_regency_table, province_geo, regency_geo, serving_id, valid_regency_no,
 )
@@ -101,3 +102,8 @@ def clean_regencies(spark: SparkSession, root: str) -> DataFrame:
     from regiostat.plans.jobs import write_clean_regencies
 
     return write_clean_regencies(spark, root, scratch_path(spark, "clean"))
+
+
+def unreadable_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Current figures that are 0 only for want of a readable number, with the last readable value."""
+    return figures.unreadable_figures(read_table(spark, root, "scraped_regencies"), read_table(spark, root, "id_remap"))

@@ -106,6 +106,41 @@ CLEAN_PROVINCES_CTE = (
 
 _MEASURES = _COUNT_COLS + _AMOUNT_COLS
 
+# Per typeable region row, each measure's number, null where the cell holds none.
+READ_CELLS = PARSE_CELLS.replace("ELSE 0.0 END)", "END)")
+
+READABLE_CTE = (
+    "typed AS (SELECT s.*, coalesce(m.to_id, s.source_id) AS province_id, "
+    "CAST(trunc(coalesce((" + READ_CELLS + ")[1], 0.0)) AS BIGINT) AS regency_no, " + READ_CELLS + " AS r "
+    "FROM scraped_regencies s LEFT JOIN id_remap m ON m.from_id = s.source_id WHERE len(cells) >= 10 AND NOT " + HEADER_RULE + "), "
+    "cellwise AS (SELECT province_id, regency_no, scraped_at, received_at, source_id, page_no, row_pos, cells, "
+    "unnest(range(1, 9)) AS i, unnest(cells[3:10]) AS cell, unnest(r[3:10]) AS value FROM typed)"
+)
+
+UNREADABLE_FIGURES_SQL = (
+    "WITH " + READABLE_CTE + ", ranked AS (SELECT *, row_number() OVER (PARTITION BY province_id, regency_no, i ORDER BY scraped_at DESC, "
+    "received_at DESC, source_id DESC, page_no DESC, row_pos DESC, cells DESC) AS place FROM cellwise), "
+    "readable AS (SELECT *, row_number() OVER (PARTITION BY province_id, regency_no, i ORDER BY place) AS nth FROM ranked WHERE value IS NOT NULL) "
+    "SELECT c.province_id, c.regency_no, " + repr(_MEASURES) + "[c.i] AS measure, c.cell, o.value AS last_value, o.scraped_at AS last_scraped_at "
+    "FROM ranked c LEFT JOIN readable o ON o.province_id = c.province_id AND o.regency_no = c.regency_no AND o.i = c.i AND o.nth = 1 "
+    "WHERE c.place = 1 AND c.value IS NULL"
+)
+
+PROVINCE_MONTHLY_TREND_SQL = (
+    "WITH " + READABLE_CTE + ", months AS (SELECT DISTINCT CAST(date_trunc('month', scraped_at) AS DATE) AS month FROM typed), "
+    "regions AS (SELECT province_id, regency_no, CAST(date_trunc('month', min(scraped_at)) AS DATE) AS since FROM typed GROUP BY ALL), "
+    "ends AS (SELECT * FROM regions JOIN months ON month >= since), "
+    "figures AS (SELECT e.province_id, e.regency_no, e.month, c.i, coalesce(arg_max(c.value, (c.scraped_at, c.received_at, c.source_id, c.page_no, c.row_pos, c.cells)), 0) AS value "
+    "FROM ends e JOIN cellwise c ON c.province_id = e.province_id AND c.regency_no = e.regency_no AND c.value IS NOT NULL AND c.i IN (1, 2, 3, 4, 8) "
+    "AND c.scraped_at < e.month + INTERVAL 1 MONTH GROUP BY ALL), "
+    "sums AS (SELECT province_id, month, i, sum(CASE WHEN i = 8 THEN value ELSE trunc(value) END) AS total FROM figures GROUP BY ALL), "
+    "provinces AS (SELECT province_id, month, count(*) AS regions FROM ends GROUP BY ALL), "
+    "wide AS (SELECT p.*, " + ", ".join(
+        f"coalesce((SELECT {'total' if i == 8 else 'CAST(total AS BIGINT)'} FROM sums s WHERE s.province_id = p.province_id AND s.month = p.month AND s.i = {i}), 0) AS {c}"
+        for i, c in ((1, "jumlah_koperasi"), (2, "koperasi_nib"), (3, "koperasi_npwp"), (4, "koperasi_rat"), (8, "nilai_transaksi")))
+    + " FROM provinces p) SELECT *, jumlah_koperasi - lag(jumlah_koperasi) OVER (PARTITION BY province_id ORDER BY month) AS change FROM wide"
+)
+
 REMAP_SOURCE_IDS_SQL = (
     "SELECT s.source_id, coalesce(m.to_id, s.source_id) AS province_id, s.rows FROM "
     "(SELECT source_id, count(*) AS rows FROM scraped_regencies GROUP BY source_id) s "
@@ -450,4 +485,6 @@ def oracle_queries() -> dict[str, str]:
         "silhouette_score": SILHOUETTE_SCORE_SQL,
         "kmeans_assign": KMEANS_ASSIGN_SQL,
         "extract_reply_text": EXTRACT_REPLY_TEXT_SQL,
+        "unreadable_figures": UNREADABLE_FIGURES_SQL,
+        "province_monthly_trend": PROVINCE_MONTHLY_TREND_SQL,
     }

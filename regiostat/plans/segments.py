@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from regiostat.operators import features as feat
 from regiostat.operators import kmeans as km
-from regiostat.operators.evaluation import cluster_summary, principal_axes, project
+from regiostat.operators.evaluation import centroid_table, nearest_centroids, principal_axes, project
 from regiostat.operators.knee import choose_k as choose_k_op
 from regiostat.operators.knee import find_knee as find_knee_op
 from regiostat.plans.base import (
@@ -19,7 +19,7 @@ from regiostat.plans.base import (
 )
 from regiostat.schemas import FEATURES
 from regiostat.session import scratch_path
-from regiostat.sources.model_io import SegmentModel
+from regiostat.sources.model_io import SegmentModel, load_model, save_model
 
 KEYS = ["province_id", "regency_no"]
 SCALED = [feat.scaled_name(f) for f in FEATURES]
@@ -38,11 +38,6 @@ def standardized_regions(spark: SparkSession, root: str):
     return clean, scaler, feat.standardize(clean, scaler, KEYS)
 
 
-def _source_path(df: DataFrame) -> str | None:
-    files = df.inputFiles()
-    return files[0].rsplit("/", 1)[0] if files else None
-
-
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Ten-value feature vector of every current region."""
     return feat.assemble_features(clean_regency_table(spark, root), KEYS)
@@ -54,53 +49,64 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_scaler(spark: SparkSession, root: str) -> DataFrame:
-    """The fitted scaler (feature, position, mean, std, n), saved as the model's scaler."""
+    """The scaler (feature, position, mean, std, n) of this run's segmentation, saved beside its centroids."""
+    seg = segment(materialize(clean_regency_table(spark, root)))
     path = scratch_path(spark, "model")
-    standardized_regions(spark, root)[1].to_frame(spark).coalesce(1).write.parquet(f"{path}/scaler")
+    seg.model.save(spark, path)
     return spark.read.parquet(f"{path}/scaler")
 
 
 @dataclass
 class Segmentation:
-    """The outcome of one segmentation run."""
+    """The outcome of one segmentation run; ``regions`` has their clean columns, scaled features and cluster_label."""
 
     scaler: feat.Scaler
     curve: list[tuple[int, float]]
     k: int
     k_source: str
     centers: np.ndarray
-    standardized: DataFrame
-    labels: DataFrame
-    n: int
-    clean_path: str | None = None
+    regions: DataFrame
+
+    @property
+    def model(self) -> SegmentModel:
+        return SegmentModel(self.scaler, list(range(len(self.centers))), self.centers)
 
 
 def elbow_curve(pts: DataFrame, ks: list[int], n_init: int = km.N_INIT, seed: int = km.SEED):
-    cands = km.fit_candidates(pts, SCALED, ks, n_init=n_init, seed=seed)
-    best = km.best_per_k(cands)
-    return best, [(k, float(best[k].inertia)) for k in ks if k in best]
+    """(centres by k, [(k, inertia)]) of the best start for each k, taken to its fixed point.
+
+    A k above the number of distinct points has an inertia of 0.
+    """
+    best = km.best_per_k(km.fit_candidates(pts, SCALED, ks, n_init=n_init, seed=seed))
+    fixed = km.polish_all(pts, SCALED, {k: c.centers for k, c in best.items()})
+    return {k: c for k, (c, _) in fixed.items()}, [(k, float(fixed[k][1]) if k in fixed else 0.0) for k in ks]
 
 
-def segment(spark: SparkSession, root: str, override: int | None = None,
+def segment(clean: DataFrame, override: int | None = None,
             ks: list[int] | None = None, n_init: int = km.N_INIT, seed: int = km.SEED) -> Segmentation:
-    """Standardize, sweep k, pick the knee (or the override, else 3) and label."""
+    """Standardize the clean regions, sweep k, pick the knee (or the override, else 3) and label.
+
+    ``clean`` is read many times, so it should be a written table. Without
+    regions there are no centres and no labels.
+    """
+    spark = clean.sparkSession
     ks = ks or list(range(MIN_K, MAX_K + 1))
-    clean, scaler, std = standardized_regions(spark, root)
+    scaler = feat.fit_scaler(clean)
+    std = feat.standardize(clean, scaler, clean.columns)
     pts = km.prepare_points(std, SCALED, KEYS)
-    best, curve = elbow_curve(pts, ks, n_init, seed)
-    curve_df = spark.createDataFrame(curve, "k int, inertia double")
-    knee = find_knee_op(curve_df, "k", "inertia").first()
+    found, curve = elbow_curve(pts, ks, n_init, seed)
+    knee = find_knee_op(spark.createDataFrame(curve, "k int, inertia double"), "k", "inertia").first()
     if override is not None:
         k, source = int(override), "override"
     elif knee is not None and knee.knee_x is not None:
         k, source = int(knee.knee_x), "knee"
     else:
         k, source = FALLBACK_K, "fallback"
-    start = best[k].centers if k in best else km.fit_candidates(pts, SCALED, [k], n_init, seed)[0].centers
-    centers = km.sort_centers(km.polish(pts, SCALED, start))
-    label, _ = km.nearest_center(SCALED, centers)
-    labels = std.select(*KEYS, label.alias("cluster_label"))
-    return Segmentation(scaler, curve, k, source, centers, std, labels, scaler.n, _source_path(clean))
+    if k not in found:
+        found |= elbow_curve(pts, [k], n_init, seed)[0]
+    pts.unpersist()
+    centers = km.sort_centers(found.get(k, np.zeros((0, len(SCALED)))))
+    return Segmentation(scaler, curve, k, source, centers, std.withColumn("cluster_label", km.nearest_center(SCALED, centers)[0]))
 
 
 def elbow_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -148,33 +154,16 @@ def kmeans_fit(spark: SparkSession, root: str, k: int = FALLBACK_K) -> DataFrame
     """k-means with k = 3, best of ten k-means++ starts; one row per cluster."""
     _, scaler, std = standardized_regions(spark, root)
     pts = km.prepare_points(std, SCALED, KEYS)
-    best = km.best_per_k(km.fit_candidates(pts, SCALED, [k]))
-    centers = km.sort_centers(km.polish(pts, SCALED, best[k].centers))
+    centers = km.sort_centers(elbow_curve(pts, [k])[0].get(k, np.zeros((0, len(SCALED)))))
     SegmentModel(scaler, list(range(len(centers))), centers).save(spark, scratch_path(spark, "model"))
     return _fit_rows(std, centers)
 
 
-def store_label_means(std: DataFrame, labels: DataFrame) -> tuple[list[int], np.ndarray]:
-    """Per store label, the mean standardized vector of its current regions."""
-    rows = labelled_regions(std, labels)
-    summary = cluster_summary(rows, SCALED, "cluster_label").sort_values("cluster_label")
-    return [int(v) for v in summary["cluster_label"]], summary[SCALED].to_numpy(np.float64)
-
-
-def _assign(df: DataFrame, labels: list[int], centers: np.ndarray) -> DataFrame:
-    idx, dist = km.nearest_center(SCALED, centers)
-    code = F.element_at(F.array(*[F.lit(int(v)) for v in labels]), idx + 1)
-    return df.select(*KEYS, code.cast("int").alias("cluster_label"), dist.alias("distance"))
-
-
 def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest store-label centroid of every current region."""
+    """The nearest of the store labels' mean vectors for every current region."""
     _, _, std = standardized_regions(spark, root)
-    labels, centers = store_label_means(std, store_labels(spark, root))
-    if not labels:
-        return std.select(*KEYS, F.lit(None).cast("int").alias("cluster_label"),
-                          F.lit(None).cast("double").alias("distance")).limit(0)
-    return _assign(std, labels, centers)
+    means = centroid_table(labelled_regions(std, store_labels(spark, root)), SCALED, "cluster_label")
+    return nearest_centroids(std, SCALED, means, KEYS)
 
 
 def segment_regencies(spark: SparkSession, root: str, override: int | None = None) -> DataFrame:
@@ -201,34 +190,31 @@ def label_new_regencies(spark: SparkSession, root: str) -> DataFrame:
     labels = store_labels(spark, root)
     train = labelled_regions(clean, labels)
     scaler = feat.fit_scaler(train)
-    std_train = feat.standardize(train, scaler, KEYS + ["cluster_label"])
-    summary = cluster_summary(std_train, SCALED, "cluster_label").sort_values("cluster_label")
-    model = SegmentModel(scaler, [int(v) for v in summary["cluster_label"]],
-                         summary[SCALED].to_numpy(np.float64))
+    means = centroid_table(feat.standardize(train, scaler, KEYS + ["cluster_label"]), SCALED, "cluster_label")
     path = scratch_path(spark, "label-model")
-    model.save(spark, path)
-    saved = SegmentModel.load(spark, path)
+    save_model(scaler, means.select(F.col("label").alias("cluster_label"), "centroid"), path)
+    scaler, centroids = load_model(spark, path)
     known = clean.where(valid_regency_no()).join(
         labels, serving_id() == F.col("__store_id"), "left_semi")
-    new = clean.join(known.select(*KEYS), KEYS, "left_anti")
-    std_new = feat.standardize(new, saved.scaler, KEYS)
-    if not saved.labels:
-        return std_new.select(*KEYS, F.lit(None).cast("int").alias("cluster_label"),
-                              F.lit(None).cast("double").alias("distance"))
-    return _assign(std_new, saved.labels, saved.centers)
+    new = feat.standardize(clean.join(known.select(*KEYS), KEYS, "left_anti"), scaler, KEYS)
+    if centroids.isEmpty():
+        return new.select(*KEYS, F.lit(None).cast("int").alias("cluster_label"), F.lit(None).cast("double").alias("distance"))
+    return nearest_centroids(new, SCALED, centroids.withColumnRenamed("cluster_label", "label"), KEYS)
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     """First two principal components of every current region, with its store label."""
-    clean = materialize(clean_regency_table(spark, root))
-    return projection(clean, store_labels(spark, root))
+    return projection(*with_store_labels(materialize(clean_regency_table(spark, root)), store_labels(spark, root)))
 
 
-def projection(clean: DataFrame, labels: DataFrame) -> DataFrame:
-    """Standardize ``clean``, project on the top two axes, attach the store label."""
+def with_store_labels(clean: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The standardized regions, and the same with the store's label where it has one."""
     std = feat.standardize(clean, feat.fit_scaler(clean), KEYS)
+    return std, std.join(labels, (serving_id() == F.col("__store_id")) & valid_regency_no(), "left")
+
+
+def projection(std: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``labelled`` regions on the two main axes of ``std`` (standardized regions)."""
     mean, axes = principal_axes(std, SCALED, 2)
-    proj = std.select(*KEYS, project(SCALED, mean, axes[0]).alias("pca1"),
-                      project(SCALED, mean, axes[1]).alias("pca2"))
-    return (proj.join(labels, (serving_id() == F.col("__store_id")) & valid_regency_no(), "left")
-            .select(*KEYS, "pca1", "pca2", F.col("cluster_label").cast("int")))
+    return labelled.select(*KEYS, project(SCALED, mean, axes[0]).alias("pca1"), project(SCALED, mean, axes[1]).alias("pca2"),
+                           F.col("cluster_label").cast("int"))

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import round_half_away
 from regiostat.operators import serving as ops
+from regiostat.operators.cleaning import latest_regency_rows, reject_short_rows, type_regency_rows
 from regiostat.operators.ranking import top_k
 from regiostat.operators.util import combine_single_rows
 from regiostat.plans.base import (
-    clean_province_table, clean_regency_table, materialize, serving_id, store_table,
+    clean_province_table, clean_regency_table, materialize, regency_geo, serving_id, store_table,
     valid_regency_no,
 )
 from regiostat.plans.evaluation import flatten, segment_scores
-from regiostat.plans.segments import segment
+from regiostat.plans.segments import SCALED, Segmentation, segment
 from regiostat.schemas import COUNTS, SERVING_REGENCY_COLUMNS
 from regiostat.session import scratch_path
 from regiostat.sources.files import read_current_version, write_new_version
+from regiostat.sources.tables import read_table
 
 # Length of each dashboard top list.
 DASHBOARD_TOP = 5
@@ -141,47 +143,89 @@ def dashboard_top_lists(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(listing(store, "nilai_transaksi", "regency_name", "nilai_transaksi")))
 
 
-def load_updates(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None):
-    """(updates, rejects): current regions conformed to the serving schema.
+def serving_rows(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects): segmented regions in the columns of the serving table, but for the load time.
 
-    cluster_label comes from segmenting this load. Regions whose number does
-    not fit the id are rejected. Without a load time the latest scrape time
-    of the load is used, so reruns give the same rows.
+    Regions whose number does not fit the id are rejected.
     """
-    clean = materialize(clean_regency_table(spark, root))
-    labels = segment(spark, root).labels
-    stamp = (F.lit(loaded_at).cast("timestamp") if loaded_at is not None
-             else clean.agg(F.max("scraped_at")).first()[0])
-    stamp_col = F.lit(stamp).cast("timestamp")
-    rows = clean.join(labels, ["province_id", "regency_no"], "left")
-    rejects = rows.where(~F.coalesce(valid_regency_no(), F.lit(False)))
-    updates = rows.where(valid_regency_no()).select(
+    fits = F.coalesce(valid_regency_no(), F.lit(False))
+    rows = regions.where(fits).select(
         serving_id().alias("id"), "province_id", "regency_name",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in COUNTS],
-        F.coalesce(F.col("nilai_transaksi"), F.lit(0.0)).alias("nilai_transaksi"),
-        F.col("cluster_label").cast("int"), stamp_col.alias("loaded_at"))
-    return updates, rejects
+        F.coalesce(F.col("nilai_transaksi"), F.lit(0.0)).alias("nilai_transaksi"), F.col("cluster_label").cast("int"))
+    return rows, regions.where(~fits)
+
+
+def load_updates(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None, seg: Segmentation | None = None):
+    """(updates, rejects): current regions conformed to the serving schema.
 
+    cluster_label comes from segmenting this load, or from ``seg`` if that is
+    done. Without a load time the latest scrape time of the load is used, so
+    reruns give the same rows.
+    """
+    regions = (seg or segment(materialize(clean_regency_table(spark, root)))).regions
+    rows, rejects = serving_rows(regions)
+    stamp = loaded_at if loaded_at is not None else regions.agg(F.max("scraped_at")).first()[0]
+    return rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), rejects.drop(*SCALED)
 
-def _write_and_switch(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
-    root = scratch_path(spark, purpose)
-    write_new_version(table, root)
-    return read_current_version(spark, root)
 
+def load_serving_store(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None,
+                       table_root: str | None = None, seg: Segmentation | None = None) -> DataFrame:
+    """The serving region table after upserting this load by id.
 
-def load_serving_store(spark: SparkSession, root: str,
-                       loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The serving region table after upserting this load by id."""
-    updates, rejects = load_updates(spark, root, loaded_at)
-    table = ops.upsert_by_key(store_table(spark, root), updates, ["id"])
-    quarantine = scratch_path(spark, "store-rejects")
-    rejects.write.mode("overwrite").parquet(quarantine)
-    return _write_and_switch(spark, table, "serving-regencies")
+    The new version is written below ``table_root`` (by default a folder of
+    its own) and becomes current in one step; regions without an id are set
+    aside in its folder ``rejects``.
+    """
+    table_root = table_root or scratch_path(spark, "serving-regencies")
+    updates, rejects = load_updates(spark, root, loaded_at, seg)
+    rejects.write.mode("overwrite").parquet(f"{table_root}/rejects")
+    write_new_version(ops.upsert_by_key(store_table(spark, root), updates, ["id"]), table_root)
+    return read_current_version(spark, table_root)
 
 
-def cascade_replace_store(spark: SparkSession, root: str,
-                          loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The serving region table after replacing every province this load touches."""
+def cascade_replace_store(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None,
+                          table_root: str | None = None) -> DataFrame:
+    """The serving region table after replacing every province this load touches, written like :func:`load_serving_store`."""
+    table_root = table_root or scratch_path(spark, "serving-regencies")
     updates, _ = load_updates(spark, root, loaded_at)
-    table = ops.cascade_replace(store_table(spark, root), updates, "province_id")
-    return _write_and_switch(spark, table, "serving-regencies")
+    write_new_version(ops.cascade_replace(store_table(spark, root), updates, "province_id"), table_root)
+    return read_current_version(spark, table_root)
+
+
+def store_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """(id, action, changed_columns, old_cluster_label, new_cluster_label) of loading ``updates`` into ``store``.
+
+    Labels are shown and not compared, as their numbers mean nothing across
+    segmentations; neither is the load time.
+    """
+    compared = [c for c in SERVING_REGENCY_COLUMNS if c not in ("id", "cluster_label", "loaded_at")]
+    return ops.table_diff(store, updates, "id", compared).select(
+        "id", "action", "changed_columns", F.col("old.cluster_label").alias("old_cluster_label"), F.col("new.cluster_label").alias("new_cluster_label"))
+
+
+def store_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Preview of the next load: which regions it inserts, replaces or keeps, and which columns change."""
+    return store_changes(store_table(spark, root), load_updates(spark, root)[0])
+
+
+def build_store_from_pages(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """The serving region table from nothing but fetched pages.
+
+    Pages give raw rows, of which each region's last new one counts: a row
+    seen again on the same day changes nothing. The run writes the raw rows,
+    the clean regions, short rows, the segmentation with its model, regions
+    without an id, and the serving table, all below ``table_root``.
+    """
+    from regiostat.plans.jobs import ingested_rows, write_segments
+
+    table_root = table_root or scratch_path(spark, "page-store")
+    raw = ingested_rows(spark, root, f"{table_root}/ingest").where("source_id <> 0").withColumn("scraped_at", F.col("first_fetched_at"))
+    reject_short_rows(raw).write.mode("overwrite").parquet(f"{table_root}/clean/regency_rejects")
+    winners = latest_regency_rows(raw, read_table(spark, root, "id_remap"), ["scraped_at", "first_snapshot_id", "first_row_pos", "source_id", "cells"])
+    type_regency_rows(winners, regency_geo(spark, root)).write.mode("overwrite").parquet(f"{table_root}/clean/regencies")
+    seg = segment(spark.read.parquet(f"{table_root}/clean/regencies"))
+    rows, rejects = serving_rows(write_segments(seg, f"{table_root}/segment"))
+    rejects.write.mode("overwrite").parquet(f"{table_root}/rejects")
+    write_new_version(rows, table_root)
+    return read_current_version(spark, table_root)

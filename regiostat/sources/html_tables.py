@@ -55,6 +55,10 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        # A comment ends the text node before it.
+        self.stack[-1].children.append(_Node("#comment"))
+
     def handle_data(self, data):
         # The parser can deliver one text node in pieces, for example at a bare "<".
         children = self.stack[-1].children

@@ -25,8 +25,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but a missing or unreadable input is empty."""
+    """Like :func:`read_table`, but a missing or damaged input is empty."""
     try:
-        return read_table(spark, root, name)
+        return spark.read.schema(INPUTS[name]).option("ignoreCorruptFiles", "true").parquet(table_path(root, name))
     except AnalysisException:
         return spark.createDataFrame([], INPUTS[name])
