@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from regiostat.llm.backoff_lm import score_texts
 from regiostat.llm.bpe import decode_tokens, encode_texts
+from regiostat.llm.license_scan import scan_licenses
 from regiostat.llm.line_dedup import remove_repeated_lines
 from regiostat.llm.permutation_index import nearest
 from regiostat.llm.quality_rules import COUNTS, apply_cutoffs, learn_cutoffs, measure_quality
 from regiostat.llm.simhash import near_duplicates
 from regiostat.llm.slack_packing import pack_pieces, token_pieces
 from regiostat.llm.span_dedup import remove_earlier_spans
+from regiostat.llm.token_alignment import align_tokenizers
 from regiostat.llm.warc import page_id_of, read_payloads, write_archives
 from regiostat.session import scratch_path, stage_table
 from regiostat.sources.tables import table_path
@@ -76,3 +78,16 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest(_read(spark, root, "embeddings"), "id % 20 = 0")
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence phrases and templates that stand in every document."""
+    found = scan_licenses(_read(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def align_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = align_tokenizers(_read(spark, root, "documents").select("doc_id", "text"), digest_groups=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

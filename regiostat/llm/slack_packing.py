@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -136,6 +137,8 @@ class RankEncoder:
     """Whole texts to ids (little-endian, 4 bytes each) with tiktoken, on a tokenizer file's vocabulary."""
 
     wide = re.compile(r"\s\s")
+    # The library's pattern can't take white space of any length; its own match for such a run leaves the last character.
+    long_run = regex.compile(r"\p{White_Space}{1000,}")
 
     def __init__(self, vocabulary: Vocabulary):
         merged = [whole for _, _, whole in vocabulary.merges]
@@ -151,8 +154,19 @@ class RankEncoder:
         if self.special_pattern and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
             return b"".join([self.special[p].to_bytes(4, "little") if i % 2 else self.encode(p) for i, p in enumerate(parts)])
-        encoding = self.any_text if self.wide.search(text) else self.plain
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+        return self.encode_ordinary(text)
+
+    def encode_ordinary(self, text: str) -> bytes:
+        """The ids of a text in which special tokens are text like any other."""
+        if not self.wide.search(text):
+            return np.array(self.plain.encode_ordinary(text), "<u4").tobytes()
+        ids, start = [], 0
+        for run in self.long_run.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            ids += self.any_text.encode_ordinary(text[start:run.start()])
+            ids += self.any_text._encode_single_piece(text[run.start():stop].encode())
+            start = stop
+        return np.array(ids + self.any_text.encode_ordinary(text[start:]), "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -98,3 +98,10 @@ def test_odd_lengths(spark):
     assert sorted((r.length or 0, r.sequence_id is None) for r in rows) == [(0, True), (0, True), (5, False), (5, False), (10, False), (11, True)]
     assert len({r.sequence_id for r in rows if r.sequence_id is not None}) == 2
     assert pack_pieces(pieces.limit(0), 10).count() == 0
+
+
+def test_white_space_of_any_length():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = rank_encoder(tokenizer_file())
+    for text in (" " * 2_000_000, "a" + "\n" * 1500 + "b", "a " + " \t" * 1000 + " b" + " " * 3000, " " * 1200 + "<|endoftext|>" + "　" * 1100 + "!"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
