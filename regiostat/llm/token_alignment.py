@@ -17,9 +17,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,7 @@ class Aligner:
             raise ValueError("pieces that go on beyond a space are not supported")
         self.a_bytes, self.b_bytes = vocabulary.bytes_of, [piece_bytes(p) for p in pieces]
         self.b_size = len(pieces)
+        self.a_length, self.b_length = {i: len(b) for i, b in self.a_bytes.items()}, [*map(len, self.b_bytes)]
         self.same = np.full(max(vocabulary.all_bytes) + 1, -1, np.int64)
         # Of pieces with equal bytes the last one counts: single bytes come first in a vocabulary and are rarely used.
         by_bytes = {b: i for i, b in enumerate(self.b_bytes)}
@@ -74,27 +75,42 @@ class Aligner:
         self.known: dict[str, tuple[int, bytes, bytes] | None] = {}
         self.older: dict[str, tuple[int, bytes, bytes] | None] = {}
 
-    def align_word(self, word: str, b: list[int]) -> tuple[int, bytes, bytes] | None:
-        """(counts of tokens, groups and links side by side, codes of all links, groups as text) of space + word; None if the bytes differ."""
-        a = np.frombuffer(self.a.encode_ordinary(" " + word), "<u4").tolist()
-        a_ends, b_ends = ([*accumulate(len(table[i]) for i in ids)] for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        if b"".join([self.b_bytes[i] for i in b]) != (" " + word).encode():
+    def align_word(self, word: str, b: list[int], plain: bool) -> tuple[int, bytes, bytes] | None:
+        """(counts of tokens, groups and links side by side, codes of all links, groups as text) of space + word; None if the bytes differ.
+
+        ``plain`` says that white space never stands beside white space.
+        """
+        text = " " + word
+        if b"".join(map(self.b_bytes.__getitem__, b)) != text.encode():
             return None
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(set(a_ends).intersection(b_ends)):
-            i_end, j_end = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            own, other = a[i:i_end], b[j:j_end]
-            links += [x * self.b_size + y for x in own for y in other]
-            groups.append(",".join(map(str, own)) + "|" + ",".join(map(str, other)))
-            i, j = i_end, j_end
+        a = self.a.plain.encode_ordinary(text) if plain else np.frombuffer(self.a.encode_ordinary(text), "<u4").tolist()
+        a_length, b_length, size = self.a_length, self.b_length, self.b_size
+        groups, links = [], []
+        i = j = i_start = j_start = a_end = b_end = 0
+        for i, x in enumerate(a, 1):
+            a_end += a_length[x]
+            while b_end < a_end:
+                b_end += b_length[b[j]]
+                j += 1
+            if a_end == b_end:
+                if i - i_start == 1 == j - j_start:
+                    y = b[j_start]
+                    links.append(x * size + y)
+                    groups.append(f"{x}|{y}")
+                else:
+                    own, other = a[i_start:i], b[j_start:j]
+                    links += [x * size + y for x in own for y in other]
+                    groups.append(",".join(map(str, own)) + "|" + ",".join(map(str, other)))
+                i_start, j_start = i, j
         counts = len(a) | len(b) << _FIELD | len(groups) << 2 * _FIELD | len(links) << 3 * _FIELD
-        return counts, np.array(links, np.int64).tobytes(), ";".join(groups).encode()
+        return counts, array("q", links).tobytes(), ";".join(groups).encode()
 
     def align(self, text: str) -> tuple[list[int], np.ndarray, bytes] | None:
         """(numbers of tokens, groups and links, codes of all links, groups as text); None for a text without tokens."""
         if not text:
             return None
-        words = self.lone_space.split(text) if self.not_alone.search(" " + text) else text.split(" ")
+        plain = not self.not_alone.search(" " + text)
+        words = text.split(" ") if plain else self.lone_space.split(text)
         if len(self.known) >= REMEMBERED:
             self.older, self.known = self.known, {}
         known, found = self.known, {}
@@ -105,7 +121,7 @@ class Aligner:
             else:
                 new.append(word)
         for word, pieces in zip(new, self.b.encode(new, num_threads=1)):
-            (known if len(word) < 60 and len(known) < 2 * REMEMBERED else found)[word] = self.align_word(word, pieces)
+            (known if len(word) < 60 and len(known) < 2 * REMEMBERED else found)[word] = self.align_word(word, pieces, plain)
         parts = [known[w] if w in known else found[w] for w in words] if found else list(map(known.__getitem__, words))
         if None in parts:
             return None
