@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.text import like_contains_pattern
+from regiostat.operators.ranks import with_total_before
+
+# Rows up to the end of a page that one task may sort.
+NEAR_ROWS = 10_000
 
 
 def check_paging(page: int, limit: int) -> None:
@@ -43,15 +47,18 @@ def with_province_names(rows: DataFrame, provinces: DataFrame) -> DataFrame:
     return rows.join(names, F.col("province_id") == F.col("__pid"), "inner").drop("__pid")
 
 
-def page_of(rows: DataFrame, order: list[str], page: int = 1, limit: int = 10) -> DataFrame:
+def page_of(rows: DataFrame, order: list[str], page: int = 1, limit: int = 10, near_rows: int = NEAR_ROWS) -> DataFrame:
     """Rows (page - 1) * limit + 1 .. page * limit of the sorted list, with row_no.
 
-    A global sort with an offset is planned as a per-task top-k of
-    page * limit rows and one small merge, so a deep page costs its depth,
-    not the table size.
+    A page near the start is a per-task top-k of page * limit rows and one
+    small merge. Beyond ``NEAR_ROWS`` that merge would grow with the page, so
+    rows get their numbers by running totals over all tasks instead.
     """
     check_paging(page, limit)
     skip = (int(page) - 1) * int(limit)
+    if skip + int(limit) > near_rows:
+        placed = with_total_before(rows, order).withColumn("row_no", (F.col("before") + 1).cast("long"))
+        return placed.where(F.col("row_no").between(skip + 1, skip + int(limit))).drop("before")
     head = rows.orderBy(*order).limit(skip + int(limit))
     numbered = head.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("long"))
     return numbered.where(F.col("row_no") > skip)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from regiostat.functions.numbers import parse_locale_number
 from regiostat.functions.text import cell, fold_upper, strip_ws
 from regiostat.operators import cleaning as ops
-from regiostat.operators import figures
+from regiostat.operators import figures, history
 from regiostat.plans.base import (
     clean_regency_table, province_geo, regency_geo, serving_id, valid_regency_no,
 )
@@ -107,3 +107,13 @@ def clean_regencies(spark: SparkSession, root: str) -> DataFrame:
 def unreadable_figures(spark: SparkSession, root: str) -> DataFrame:
     """Current figures that are 0 only for want of a readable number, with the last readable value."""
     return figures.unreadable_figures(read_table(spark, root, "scraped_regencies"), read_table(spark, root, "id_remap"))
+
+
+def hidden_regencies(spark: SparkSession, root: str) -> DataFrame:
+    """Regions lost because two sources share a province after the recode."""
+    return history.hidden_regencies(read_table(spark, root, "scraped_regencies"), read_table(spark, root, "id_remap"))
+
+
+def regency_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every region, to look up the region table of any past moment."""
+    return history.regency_history(read_table(spark, root, "scraped_regencies"), read_table(spark, root, "id_remap"))

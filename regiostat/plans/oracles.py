@@ -141,6 +141,45 @@ PROVINCE_MONTHLY_TREND_SQL = (
     + " FROM provinces p) SELECT *, jumlah_koperasi - lag(jumlah_koperasi) OVER (PARTITION BY province_id ORDER BY month) AS change FROM wide"
 )
 
+_NEWEST = "scraped_at DESC, received_at DESC, source_id DESC, page_no DESC, row_pos DESC, cells DESC"
+_SHOWN = "(regency_name, " + ", ".join(_MEASURES) + ")"
+
+# Every typeable region row with its typed columns.
+TYPED_ROWS_CTE = (
+    "typed AS (SELECT province_id, CAST(trunc(v[1]) AS BIGINT) AS regency_no, " + _strip("cells[2]") + " AS regency_name, " + _measures(3)
+    + ", source_id, scraped_at, received_at, page_no, row_pos, cells FROM (SELECT s.*, coalesce(m.to_id, s.source_id) AS province_id, " + PARSE_CELLS
+    + " AS v FROM scraped_regencies s LEFT JOIN id_remap m ON m.from_id = s.source_id WHERE len(cells) >= 10 AND NOT " + HEADER_RULE + "))"
+)
+
+HIDDEN_REGENCIES_SQL = (
+    "WITH " + TYPED_ROWS_CTE + ", ranked AS (SELECT *, row_number() OVER (PARTITION BY province_id, regency_no, source_id ORDER BY " + _NEWEST + ") AS own, "
+    "first_value(source_id) OVER region AS shown_source_id, first_value(regency_name) OVER region AS shown_name FROM typed "
+    "WINDOW region AS (PARTITION BY province_id, regency_no ORDER BY " + _NEWEST + ")) "
+    "SELECT source_id, regency_no, province_id, regency_name, jumlah_koperasi, nilai_transaksi, scraped_at, shown_source_id, shown_name "
+    "FROM ranked WHERE own = 1 AND source_id <> shown_source_id"
+)
+
+REGENCY_HISTORY_SQL = (
+    "WITH " + TYPED_ROWS_CTE + ", readings AS (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY province_id, regency_no, scraped_at ORDER BY " + _NEWEST + ") = 1), "
+    "marked AS (SELECT *, CAST(row(" + _SHOWN[1:-1] + ") IS DISTINCT FROM lag(row(" + _SHOWN[1:-1] + ")) OVER w AS INT) AS starts FROM readings "
+    "WINDOW w AS (PARTITION BY province_id, regency_no ORDER BY scraped_at)), "
+    "numbered AS (SELECT *, sum(starts) OVER (PARTITION BY province_id, regency_no ORDER BY scraped_at) AS version FROM marked), "
+    "versions AS (SELECT province_id, regency_no, version, min(scraped_at) AS valid_from, " + ", ".join(f"any_value({c}) AS {c}" for c in ["regency_name", *_MEASURES])
+    + ", count(*) AS readings FROM numbered GROUP BY province_id, regency_no, version) "
+    "SELECT province_id, regency_no, valid_from, lead(valid_from) OVER (PARTITION BY province_id, regency_no ORDER BY version) AS valid_to, regency_name, "
+    + ", ".join(_MEASURES) + ", readings FROM versions"
+)
+
+PEER_STANDING_SQL = (
+    "WITH " + CLEAN_REGENCIES_CTE + ", shares AS (SELECT c.province_id, c.regency_no, s.cluster_label, "
+    + ", ".join(f"CASE WHEN c.jumlah_koperasi > 0 THEN c.koperasi_{p} / c.jumlah_koperasi * 100.0 END AS pct_{p}" for p in ("nib", "npwp", "rat"))
+    + " FROM clean_regencies c JOIN store_regencies s ON s.id = c.province_id * 1000 + c.regency_no "
+    "WHERE c.regency_no BETWEEN 0 AND 999 AND s.cluster_label IS NOT NULL) SELECT *, "
+    + ", ".join(f"CASE WHEN pct_{p} IS NOT NULL THEN 100.0 * (rank() OVER (PARTITION BY cluster_label ORDER BY pct_{p} NULLS LAST) - 1) "
+                f"/ nullif(count(pct_{p}) OVER (PARTITION BY cluster_label) - 1, 0) END AS standing_{p}" for p in ("nib", "npwp", "rat"))
+    + " FROM shares"
+)
+
 REMAP_SOURCE_IDS_SQL = (
     "SELECT s.source_id, coalesce(m.to_id, s.source_id) AS province_id, s.rows FROM "
     "(SELECT source_id, count(*) AS rows FROM scraped_regencies GROUP BY source_id) s "
@@ -485,6 +524,9 @@ def oracle_queries() -> dict[str, str]:
         "silhouette_score": SILHOUETTE_SCORE_SQL,
         "kmeans_assign": KMEANS_ASSIGN_SQL,
         "extract_reply_text": EXTRACT_REPLY_TEXT_SQL,
+        "hidden_regencies": HIDDEN_REGENCIES_SQL,
+        "regency_history": REGENCY_HISTORY_SQL,
+        "peer_standing": PEER_STANDING_SQL,
         "unreadable_figures": UNREADABLE_FIGURES_SQL,
         "province_monthly_trend": PROVINCE_MONTHLY_TREND_SQL,
     }

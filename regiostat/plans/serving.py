@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from regiostat.functions.numbers import round_half_away
 from regiostat.operators import serving as ops
 from regiostat.operators.cleaning import latest_regency_rows, reject_short_rows, type_regency_rows
+from regiostat.operators.matching import match_labels
 from regiostat.operators.ranking import top_k
 from regiostat.operators.util import combine_single_rows
 from regiostat.plans.base import (
-    clean_province_table, clean_regency_table, materialize, regency_geo, serving_id, store_table,
+    clean_province_table, clean_regency_table, materialize, regency_geo, serving_id, store_labels, store_table,
     valid_regency_no,
 )
 from regiostat.plans.evaluation import flatten, segment_scores
@@ -229,3 +230,27 @@ def build_store_from_pages(spark: SparkSession, root: str, table_root: str | Non
     rejects.write.mode("overwrite").parquet(f"{table_root}/rejects")
     write_new_version(rows, table_root)
     return read_current_version(spark, table_root)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Regions that changed kind since the last load: this run's segments beside the store's.
+
+    The run writes its elbow curve, the chosen k and the model.
+    """
+    from regiostat.plans.jobs import write_segments
+
+    regions = write_segments(segment(materialize(clean_regency_table(spark, root))), scratch_path(spark, "migration"))
+    return moves(regions, store_labels(spark, root).withColumnRenamed("cluster_label", "old"))
+
+
+def moves(regions: DataFrame, labels: DataFrame) -> DataFrame:
+    """(keys, new_label, old_label, matched_label, moved) of regions against the store's labels.
+
+    ``matched_label`` is the store's label that stands for the same segment;
+    segments are matched so that as few regions as possible have moved.
+    """
+    own = F.when(valid_regency_no(), serving_id())
+    both = materialize(regions.join(labels, own == F.col("__store_id"), "left").select(
+        "province_id", "regency_no", F.col("cluster_label").alias("new_label"), F.col("old").alias("old_label")))
+    pairs = F.coalesce(*[F.when(F.col("new_label") == new, F.lit(old)) for new, old in match_labels(both, "new_label", "old_label").items()], F.lit(None).cast("int"))
+    return both.withColumn("matched_label", pairs).withColumn("moved", F.when(F.col("old_label").isNotNull(), ~F.col("old_label").eqNullSafe(F.col("matched_label"))))
