@@ -8,6 +8,9 @@ stages by itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from regiostat.session import stage_table
 from regiostat.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]"
+BATCH_BYTES = 4 << 20
 
 
 def _edited(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,6 +31,22 @@ def _edited(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """``stage`` with texts that go to Python a few megabytes at a time, however long they are.
+
+    This sets the session's ``spark.sql.execution.arrow.maxBytesPerBatch``:
+    a worker and its executor hold several copies of a batch at once.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, whose cutoffs come from the table ``labels``."""
     measured = measure_quality(docs)
@@ -35,22 +55,26 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return apply_cutoffs(measured, cutoffs).where("kept").select(*docs.columns)
 
 
+@in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated runs of lines."""
     return _edited(remove_repeated_lines(docs), docs.columns)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
 
 
+@in_small_batches
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has."""
     return _edited(remove_earlier_spans(docs, as_text=True), docs.columns)
 
 
+@in_small_batches
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their ids and their places in sequences of 1024 tokens."""
     return pack_pieces(token_pieces(docs))

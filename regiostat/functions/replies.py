@@ -34,7 +34,7 @@ _LENIENT = {"allowUnquotedControlChars": "true"}
 
 
 def is_one_json_object(text) -> Column:
-    """True when a text is one JSON object and nothing else; null for null.
+    """True when a text is one JSON object and nothing else; never for null.
 
     Inside brackets, whatever follows the object either breaks the array or
     adds to it, unless it closes the bracket and opens another. Such a text
