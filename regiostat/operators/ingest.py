@@ -20,7 +20,12 @@ def data_rows(rows: DataFrame) -> DataFrame:
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
-    """One row per (source_id, scrape_date, cells) with the time, snapshot and position it was first seen at.
+    """One row per (source_id, scrape_date, cells) with its first snapshot and position."""
+    return first_seen(rows).drop("first_fetched_at")
+
+
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Like :func:`first_occurrences`, with the time of the first snapshot as well.
 
     First is the smallest (fetched_at, snapshot_id, row_pos). The minimum is
     combined on the map side, so a source with a third of all pages never

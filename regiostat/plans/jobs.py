@@ -29,7 +29,7 @@ from regiostat.operators.cleaning import clean_provinces as clean_provinces_op
 from regiostat.operators.cleaning import clean_regencies as clean_regencies_op
 from regiostat.operators.evaluation import cluster_table
 from regiostat.operators.features import SCALER_TYPE
-from regiostat.operators.ingest import first_headers, first_occurrences
+from regiostat.operators.ingest import first_headers, first_seen
 from regiostat.operators.stats import describe
 from regiostat.operators.util import combine_single_rows
 from regiostat.plans import evaluation as ev
@@ -70,7 +70,7 @@ def ingested_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
     """What :func:`write_ingest` writes, with the time each row was first seen."""
     rows = materialize(page_rows(read_table(spark, root, "page_snapshots")))
     first_headers(rows).write.mode("overwrite").parquet(f"{out}/source_headers")
-    first_occurrences(rows).write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/raw_rows")
+    first_seen(rows).write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/raw_rows")
     return spark.read.schema(RAW_ROW_SCHEMA).parquet(f"{out}/raw_rows")
 
 
