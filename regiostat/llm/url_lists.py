@@ -18,8 +18,11 @@ HOST_CHARS = 253
 
 
 def url_host(url: Column) -> Column:
-    """The host of an absolute URL in lower case, without port, user and final dot; null if there is none."""
-    host = F.rtrim(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit("."))
+    """The host of an absolute URL in lower case, without port, user and final dot; null if there is none.
+
+    An IPv6 address keeps its brackets.
+    """
+    host = F.rtrim(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#\s]+\]|[^/?#:\s]+)", 1)), F.lit("."))
     return F.when(F.length(host).between(1, HOST_CHARS), host)
 
 
@@ -31,7 +34,8 @@ def url_address(url: Column) -> Column:
 
 def url_patterns(url: Column) -> Column:
     """Every pattern that covers a URL: its address, its host and all parent domains."""
-    labels = F.split(url_host(url), r"\.")
+    host = url_host(url)
+    labels = F.when(host.startswith("["), F.array(host)).otherwise(F.split(host, r"\."))
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     return F.array_distinct(F.array_append(parents, url_address(url)))
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from regiostat.llm.url_lists import match_lists, url_address, url_host, validity_intervals
+from regiostat.llm.url_lists import match_lists, url_address, url_host, validity_intervals, url_patterns
 
 CHANGES = "list string, pattern string, action string, changed_at timestamp"
 
@@ -44,3 +44,9 @@ def test_paths_keep_their_case(spark):
     captures = spark.createDataFrame([(1, "http://EXAMPLE.com/About", day(2)), (2, "http://example.com/about", day(2)), (3, "http://example.com/Team", day(2)), (4, "http://example.com/team/", day(2))],
                                      "page_id long, url string, fetched_at timestamp")
     assert {r.page_id: r.patterns for r in match_lists(captures, changes).collect()} == {1: ["urls:example.com/About"], 2: [], 3: [], 4: ["urls:example.com/team"]}
+
+
+def test_addresses_in_brackets(spark):
+    urls = ["http://[2001:DB8::1]/a", "https://user@[2001:db8::1]:8080", "http://[::ffff:1.2.3.4]/", "http://1.2.3.4:80/x"]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(url_patterns(F.col("url")).alias("p")).collect()
+    assert [r.p for r in rows] == [["[2001:db8::1]", "[2001:db8::1]/a"], ["[2001:db8::1]"], ["[::ffff:1.2.3.4]"], ["1.2.3.4", "2.3.4", "3.4", "4", "1.2.3.4/x"]]
