@@ -1,21 +1,16 @@
-"""Score texts with a smoothed two-word model, as a walk through a weighted automaton.
-
-Every word of the training texts is a state, which says what stood last. A
-word pair that was seen is an arc from one state to the next with the pair's
-smoothed log-probability. Where a state has no arc for the next word, its
-failure arc leads to the root at a cost, and the root has an arc for every
-word. A text is scored in one pass from the start state to the end token,
-adding up the weights.
-
-- Root: counts with absolute discounting. What is taken off each known word
-  (from the number of words seen once and twice) is the share of unknown ones.
-- State h: ``(count(h w) + strength * root(w)) / (count(h) + strength)``.
-  Without the pair this is the failure arc's cost times the root's arc.
-
-The automaton of a whole corpus fits no task. A block of texts can only walk
-along the words and pairs it holds, so it asks for the corpus counts of
-these, each once, and builds that part of the automaton. All training texts
-are counted, whatever their number.
+"""Score texts with a smoothed two-word model of the corpus.
+
+Each word is scored by the word before it: by the smoothed probability of the
+pair if the training texts have it, else by that of the word alone, at a cost
+that depends on the word before.
+
+- Single words: counts with absolute discounting. What is taken off each known
+  word (from the number of words seen once and twice) is the share of unknown ones.
+- After a word h: ``(count(h w) + strength * single(w)) / (count(h) + strength)``.
+
+The counts of a whole corpus fit no task. A block of texts asks for the corpus
+counts of the words and pairs it holds, each once, and looks them up for all
+its texts together. All training texts are counted, whatever their number.
 """
 
 from __future__ import annotations
@@ -140,7 +135,7 @@ def score_texts(docs: DataFrame, held_out_column: str, text_column: str = "text"
     Text is lower-cased (A-Z) and split at ASCII white space, and each text
     ends with an end token. Adds ``n_tokens``, ``n_known`` (tokens that occur
     in training texts), ``train_tokens``, ``base_score`` (single words, every
-    count raised by 0.1) and ``score`` (the automaton's), replacing input
+    count raised by 0.1) and ``score`` (the two-word model's), replacing input
     columns of those names. A null text is empty, a null flag means not held
     out. Without training texts every word is unknown and the scores are 0.
     """
