@@ -5,34 +5,35 @@ from collections import Counter
 
 import pytest
 
-from regiostat.llm.backoff_lm import STRENGTH, score_texts
+from regiostat.llm.backoff_lm import STRENGTHS, score_texts
 
 
 def expected(rows):
-    """The same model with plain dictionaries, walked word by word."""
+    """The same model with plain dictionaries, word by word."""
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["</s>"]
-    words, pairs = Counter(), Counter()
+    seen = Counter()
     for text, held in rows:
         if not held:
-            found = tokens(text)
-            words.update(found)
-            pairs.update(zip(["</s>", *found], found, strict=False))
+            found = ["</s>", *tokens(text)]
+            seen.update(tuple(found[i + 1 - k:i + 1]) for i in range(1, len(found)) for k in (1, 2, 3) if i + 1 >= k)
+    words = {g[0]: c for g, c in seen.items() if len(g) == 1}
     n, v = sum(words.values()), len(words)
     once, twice = (sum(c == k for c in words.values()) for k in (1, 2))
     discount = min(0.99, max(0.01, once / max(1, once + 2 * twice)))
-    root = lambda w: ((words[w] - discount) / n if words[w] else discount * v / n) if n else 1.0
+
+    def probability(w, before):
+        if not before:
+            return ((words[w] - discount) / n if w in words else discount * v / n) if n else 1.0
+        strength = STRENGTHS[len(before) - 1]
+        return (seen[*before, w] + strength * probability(w, before[1:])) / (seen[before] + strength)
+
     out = []
     for text, _ in rows:
-        state, score, base = "</s>", 0.0, 0.0
         found = tokens(text)
-        for w in found:
-            if pairs[state, w]:
-                score += math.log10((pairs[state, w] + STRENGTH * root(w)) / (words[state] + STRENGTH))
-            else:  # failure arc, then the root's arc
-                score += math.log10(STRENGTH / (words[state] + STRENGTH)) + math.log10(root(w))
-            base += math.log10((words[w] + 0.1) / (n + 0.1 * (v + 1)))
-            state = w
-        out.append((text, len(found), sum(words[w] > 0 for w in found), n, pytest.approx(base), pytest.approx(score)))
+        read = ["</s>", *found]
+        score = sum(math.log10(probability(w, tuple(read[max(0, i - 1):i + 1]))) for i, w in enumerate(found))
+        base = sum(math.log10((words.get(w, 0) + 0.1) / (n + 0.1 * (v + 1))) for w in found)
+        out.append((text, len(found), sum(w in words for w in found), n, pytest.approx(base), pytest.approx(score)))
     return sorted(out, key=lambda r: r[0] or "")
 
 
