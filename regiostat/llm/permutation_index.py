@@ -3,13 +3,14 @@
 A bounded sample of vectors serves as pivots. Every vector is described by
 the order of its nearest pivots and posted in the lists of the first few. A
 query visits the lists of its own nearest pivots, ranks what it finds there
-by the footrule distance of the two orders (how far each pivot moved), and
+by the footrule distance of the two orders (how far each of its pivots moved), and
 compares the better share with the true measure.
 
-The share is a part of what was found, not a number, so a query sees as much
-of a large table as of a small one. Long lists are cut into parts, and the
-queries that visit a list into blocks; each part meets each block in a task
-of bounded size.
+The number of pivots grows with the fourth root of the table's, while a query
+visits as many lists as before: it sees a smaller share of a larger table,
+where its nearest neighbours are closer and easier to find. Long lists are cut
+into parts, and the queries that visit a list into blocks; each part meets
+each block in a task of bounded size.
 """
 
 from __future__ import annotations
@@ -23,17 +24,23 @@ from pyspark.sql import functions as F
 
 from regiostat.session import stage_table
 
-#: The index is fitted on so many distinct vectors; every vector is indexed.
+#: The index is fitted on so many distinct vectors for a table of up to PIVOT_ROWS; every vector is indexed.
 PIVOTS = 64
+PIVOT_ROWS = 2000
 ORDERED = 32
 POSTED = 8
-VISITED = 14
-SHARE = 0.6
+VISITED = 16
+SHARE = 0.8
 PART = 20_000
 QUERIES = 20_000
 GROUP = ["pivot", "part", "block"]
 
 
+def pivot_count(rows: int) -> int:
+    """How many pivots describe a table of ``rows`` vectors."""
+    return round(PIVOTS * max(1.0, rows / PIVOT_ROWS) ** 0.25)
+
+
 def orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Each vector's nearest pivots by angle, nearest first."""
     norms = np.maximum(np.linalg.norm(pivots, axis=1), np.finfo(float).tiny)
@@ -52,7 +59,7 @@ def search_part(query_ids: np.ndarray, queries: np.ndarray, query_orders: np.nda
     """The best ``k`` of a part of one pivot's list for each query that visits it."""
     posted = np.zeros((len(ids), pivots), bool)
     np.put_along_axis(posted, vector_orders[:, :POSTED].astype(np.int64), True, axis=1)
-    theirs, ours = places(vector_orders, pivots).T.copy(), places(query_orders, pivots)
+    theirs = places(vector_orders, pivots).T.copy()
     out: tuple[list, list, list] = ([], [], [])
     for i, own in enumerate(query_ids):
         # A vector found in several lists is looked at in the first of them only.
@@ -61,8 +68,8 @@ def search_part(query_ids: np.ndarray, queries: np.ndarray, query_orders: np.nda
         if not len(found):
             continue
         footrule = np.zeros(len(ids), np.int16)
-        for p in range(pivots):
-            footrule += np.abs(theirs[p] - ours[i, p])
+        for place, p in enumerate(query_orders[i]):
+            footrule += np.abs(theirs[p] - np.int16(place))
         keep = max(k, int(np.ceil(SHARE * len(found))))
         if keep < len(found):
             limit = np.partition(footrule[found], keep - 1)[keep - 1]
@@ -120,7 +127,7 @@ def nearest(table: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_
     that take no part. The search is approximate.
     """
     vectors = usable_vectors(table, id_column, vector_column)
-    sample = vectors.groupBy(F.xxhash64("vector").alias("place")).agg(F.min("vector").alias("vector")).orderBy("place").limit(PIVOTS)
+    sample = vectors.groupBy(F.xxhash64("vector").alias("place")).agg(F.min("vector").alias("vector")).orderBy("place").limit(pivot_count(vectors.count()))
     pivots = np.array([r["vector"] for r in sample.collect()], float)
     count = len(pivots)
 

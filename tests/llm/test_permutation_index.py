@@ -38,6 +38,21 @@ def test_recall_and_scores(spark):
     assert hits / (20 * len(exact)) >= 0.9
 
 
+def test_recall_on_small_sets_without_clusters(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(500, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    ids = np.arange(500)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    exact = brute_force(ids, vectors, [i for i in ids if i % 5 == 0], 20)
+    found = {(r.query_id, r.vec_id) for r in nearest(table, "id % 5 = 0").collect()}
+    assert sum((q, i) in found for q, best in exact.items() for i, _ in best) >= 0.9 * 20 * len(exact)
+
+
+def test_larger_tables_have_more_pivots():
+    assert [permutation_index.pivot_count(n) for n in (0, 2000, 32_000, 512_000)] == [64, 64, 128, 256]
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [float("inf"), 1.0]),
             (None, [1.0, 1.0]), (7, [1.0]), (1, [0.5, 0.5]), (8, []), (9, [0.5, 0.5])]
