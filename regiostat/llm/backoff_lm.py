@@ -123,6 +123,8 @@ class Automaton:
         arcs = source * self.n_words + word
         order = np.argsort(arcs)
         self.arcs, self.target, self.weight = arcs[order], target[order], weight[order]
+        states = 1 + len(words) + len(pairs)
+        self.first_arc = np.minimum(np.searchsorted(self.arcs, np.arange(states) * self.n_words), len(arcs) - 1)
         self.failure = np.concatenate(([0], np.zeros_like(every), 1 + last))
         self.failure_weight = np.log10(np.concatenate(([1.0], after_one / (words + after_one), after_two / (pairs + after_two))))
 
@@ -144,7 +146,10 @@ class Automaton:
             spent, waiting = np.zeros(stretches), np.arange(stretches)
             while len(waiting):
                 wanted = state[waiting] * self.n_words + word[waiting]
-                arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+                # Most states after two words have one arc; the others' are searched.
+                arc = self.first_arc[state[waiting]]
+                other = np.flatnonzero(self.arcs[arc] < wanted)
+                arc[other] = np.minimum(np.searchsorted(self.arcs, wanted[other]), len(self.arcs) - 1)
                 found = self.arcs[arc] == wanted
                 taken, arc, waiting = waiting[found], arc[found], waiting[~found]
                 spent[taken] += self.weight[arc]
