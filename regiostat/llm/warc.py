@@ -58,7 +58,10 @@ def to_chunks(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
 
 
 def from_chunks(framed: bytes) -> bytes:
-    """The payload in chunked transfer framing; chunk extensions and trailers are passed over."""
+    """The payload in chunked transfer framing; chunk extensions and trailers are passed over.
+
+    Framing that is cut short or damaged raises a ``ValueError``.
+    """
     parts, at = [], 0
     while True:
         end = framed.index(b"\r\n", at)
@@ -66,7 +69,7 @@ def from_chunks(framed: bytes) -> bytes:
         if not size:
             return b"".join(parts)
         parts.append(framed[end + 2:end + 2 + size])
-        if len(parts[-1]) < size:
+        if size < 0 or len(parts[-1]) < size:
             raise ValueError("a chunk ends early")
         at = end + 4 + size
 
@@ -187,9 +190,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The whole responses and revisits in ``folder``: (record_id, record_type, url, digest, refers_to, payload_bytes, payload).
 
-    A record that is split is joined from its segments. If one is missing or
-    the lengths don't add up, ``payload`` and ``payload_bytes`` are null. A
-    revisit has no payload, but its size.
+    A record that is split is joined from its segments. If one is missing, the
+    lengths don't add up or a chunk is cut short, ``payload`` and
+    ``payload_bytes`` are null. A revisit has no payload, but its size.
     """
     records = read_records(spark, folder)
     whole = records.where("segment IS NULL AND record_type IN ('response', 'revisit')")
@@ -210,7 +213,10 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
                 if not head:
                     payload = None
                 elif fields.get(b"transfer-encoding", b"").lower() == b"chunked":
-                    payload = from_chunks(body)
+                    try:
+                        payload = from_chunks(body)
+                    except ValueError:
+                        payload = None
                 else:
                     payload = body
                 payloads.append(payload)

@@ -59,6 +59,16 @@ def test_missing_segment_and_plain_archive(spark, tmp_path):
     assert {r.record_id: r.payload for r in read_payloads(spark, str(tmp_path)).collect()} == {"<a>": None, "<c>": b"body"}
 
 
+def test_damaged_chunks_leave_other_records_readable(spark, tmp_path):
+    # Deliberately corrupted framing, made up for this test.
+    bodies = {"<cut>": "5\r\nab", "<no end>": "2\r\nab\r\n", "<no size>": "x\r\nab\r\n0\r\n\r\n", "<negative>": "-5\r\nab\r\n0\r\n\r\n", "<whole>": "2\r\nab\r\n0\r\n\r\n"}
+    head = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    (tmp_path / "x.warc").write_bytes("".join(
+        f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nContent-Length: {len(head + body)}\r\n\r\n{head}{body}\r\n\r\n" for name, body in bodies.items()).encode())
+    found = {r.record_id: (r.payload, r.payload_bytes) for r in read_payloads(spark, str(tmp_path)).collect()}
+    assert found == {name: (b"ab", 2) if name == "<whole>" else (None, None) for name in bodies}
+
+
 def test_no_pages(spark, tmp_path):
     folder = str(tmp_path / "none")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
