@@ -68,12 +68,14 @@ class VersionedUpsertSink:
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files of ``table`` landing in ``folder``."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """A streaming read of the Parquet files of ``table`` landing in ``folder``.
+
+    A table may arrive as single files named after it or as a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from regiostat.operators.cleaning import clean_regencies
 from regiostat.operators.ingest import first_occurrences
+from regiostat.plans.base import clean_regency_table
+from regiostat.plans.streams import stream_ingest_pages, stream_latest_regencies
 from regiostat.sources.geo import geo_regencies_lookup
 from regiostat.sources.html_tables import page_rows
 from regiostat.sources.tables import read_table
@@ -20,6 +22,18 @@ def _split(src_file, folder, name, order_col, parts):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}_part{i}.parquet"))
 
 
+def _table_folders(src, names, parts=3):
+    """A copy of the tables ``names`` in which each is a folder of part files."""
+    root = tempfile.mkdtemp(prefix="stream-in-")
+    for name in names:
+        os.mkdir(os.path.join(root, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        step = -(-table.num_rows // parts)
+        for i in range(parts):
+            pq.write_table(table.slice(i * step, step), os.path.join(root, f"{name}.parquet", f"part-{i}.parquet"))
+    return root
+
+
 def _same(a, b):
     assert_same_rows(a.collect(), a.columns, b.columns, [tuple(r) for r in b.collect()])
 
@@ -65,3 +79,17 @@ def test_ingest_pages_stream_equals_batch(spark, sf001):
     sink = jobs.run_ingest_pages(spark, folder, f"{work}/t", f"{work}/c", 1)
     expected = first_occurrences(page_rows(read_table(spark, sf001, "page_snapshots")))
     _same(sink.current(spark).select(*expected.columns), expected)
+
+
+def test_latest_regencies_stream_reads_table_folders(spark, sf0001):
+    root = _table_folders(sf0001, ["scraped_regencies", "geo_regencies", "id_remap"])
+    expected = clean_regency_table(spark, sf0001)
+    assert expected.count() > 0
+    _same(stream_latest_regencies(spark, root, 1).select(*expected.columns), expected)
+
+
+def test_ingest_pages_stream_reads_table_folders(spark, sf0001):
+    root = _table_folders(sf0001, ["page_snapshots"])
+    expected = first_occurrences(page_rows(read_table(spark, sf0001, "page_snapshots")))
+    assert expected.count() > 0
+    _same(stream_ingest_pages(spark, root).select(*expected.columns), expected)
