@@ -67,10 +67,15 @@ def write_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def ingested_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """What :func:`write_ingest` writes, with the time each row was first seen."""
+    """What :func:`write_ingest` writes, with the time each row was first seen.
+
+    The rows of a source are brought together before writing, or every task
+    would add a small file to every source. Large sources are split again.
+    """
     rows = materialize(page_rows(read_table(spark, root, "page_snapshots")))
     first_headers(rows).write.mode("overwrite").parquet(f"{out}/source_headers")
-    first_seen(rows).write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/raw_rows")
+    (first_seen(rows).hint("rebalance", "source_id")
+     .write.mode("overwrite").partitionBy("source_id").parquet(f"{out}/raw_rows"))
     return spark.read.schema(RAW_ROW_SCHEMA).parquet(f"{out}/raw_rows")
 
 
