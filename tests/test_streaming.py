@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from regiostat.operators.cleaning import clean_regencies
 from regiostat.operators.ingest import first_occurrences
 from regiostat.plans.base import clean_regency_table
-from regiostat.plans.streams import stream_ingest_pages, stream_latest_regencies
+from regiostat.plans.streams import stream_ingest_pages, stream_latest_regencies, stream_scrape_day_counts
 from regiostat.sources.geo import geo_regencies_lookup
 from regiostat.sources.html_tables import page_rows
 from regiostat.sources.tables import read_table
@@ -38,6 +38,14 @@ def _same(a, b):
     assert_same_rows(a.collect(), a.columns, b.columns, [tuple(r) for r in b.collect()])
 
 
+def _day_counts(raw):
+    late = F.col("received_at") > F.col("scraped_at") + F.expr("INTERVAL 24 HOURS")
+    return raw.withColumn("scrape_date", F.to_date("scraped_at")).groupBy("source_id", "scrape_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct("page_no", "row_pos", "cells")).alias("distinct_rows"),
+        F.count_if(late).alias("late_rows"))
+
+
 def test_latest_regencies_stream_equals_batch_and_survives_restart(spark, sf001):
     folder = tempfile.mkdtemp(prefix="stream-in-")
     work = tempfile.mkdtemp(prefix="stream-state-")
@@ -63,13 +71,7 @@ def test_scrape_day_counts_stream_equals_batch(spark, sf001):
     _split(os.path.join(sf001, "scraped_regencies.parquet"), folder, "scraped_regencies", "received_at", 2)
     sink = jobs.run_scrape_day_counts(spark, folder, f"{work}/t", f"{work}/c", 1)
     got = jobs.scrape_day_counts(sink.current(spark))
-    raw = read_table(spark, sf001, "scraped_regencies")
-    late = F.col("received_at") > F.col("scraped_at") + F.expr("INTERVAL 24 HOURS")
-    expected = raw.withColumn("scrape_date", F.to_date("scraped_at")).groupBy("source_id", "scrape_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("page_no", "row_pos", "cells")).alias("distinct_rows"),
-        F.count_if(late).alias("late_rows"))
-    _same(got, expected)
+    _same(got, _day_counts(read_table(spark, sf001, "scraped_regencies")))
 
 
 def test_ingest_pages_stream_equals_batch(spark, sf001):
@@ -93,3 +95,10 @@ def test_ingest_pages_stream_reads_table_folders(spark, sf0001):
     expected = first_occurrences(page_rows(read_table(spark, sf0001, "page_snapshots")))
     assert expected.count() > 0
     _same(stream_ingest_pages(spark, root).select(*expected.columns), expected)
+
+
+def test_scrape_day_counts_stream_reads_table_folders(spark, sf0001):
+    root = _table_folders(sf0001, ["scraped_regencies"])
+    expected = _day_counts(read_table(spark, sf0001, "scraped_regencies"))
+    assert expected.count() > 0
+    _same(stream_scrape_day_counts(spark, root, 1), expected)
