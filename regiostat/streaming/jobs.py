@@ -1,10 +1,13 @@
 """The streaming jobs: current regions, page rows, and per-scrape row counts.
 
-Each job is a streaming aggregation whose merge does not depend on arrival
-order (a maximum or minimum over a struct, or counts), in update mode; the
-changed keys of every micro-batch are upserted into a versioned table by
-:class:`VersionedUpsertSink`. The stream's checkpoint holds its progress
-and aggregation state, so a restarted job resumes where it stopped.
+Each job aggregates with a merge that does not depend on arrival order (a
+maximum or minimum over a struct, or counts). Regions and page rows are
+streaming aggregations in update mode; the changed keys of every micro-batch
+are upserted into a versioned table by :class:`VersionedUpsertSink`. Row
+counts have about as many keys as the stream has rows, too many for streaming
+state in memory: :class:`PartsSink` keeps each micro-batch's counts, and
+readers add them up. The stream's checkpoint holds its progress and
+aggregation state, so a restarted job resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -20,11 +23,13 @@ from regiostat.operators.cleaning import (
 from regiostat.operators.ingest import data_rows
 from regiostat.schemas import CLEAN_REGENCY_COLUMNS, PAGE_SNAPSHOTS, SCRAPED_REGENCIES
 from regiostat.sources.html_tables import page_rows
-from regiostat.streaming.sink import VersionedUpsertSink, run_until_caught_up, stream_table
+from regiostat.streaming.sink import PartsSink, VersionedUpsertSink, run_until_caught_up, stream_table
 
 REGION_KEYS = ["province_id", "regency_no"]
 PAGE_ROW_KEYS = ["source_id", "scrape_date", "cells"]
 SCRAPE_ROW_KEYS = ["source_id", "scrape_date", "page_no", "row_pos", "cells"]
+SCRAPE_ROW_COUNTS = ("source_id long, scrape_date date, page_no int, row_pos int, cells array<string>, "
+                     "copies long, late_copies long")
 # A row is late when it arrives more than this long after its scrape.
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -75,21 +80,26 @@ def run_ingest_pages(spark: SparkSession, folder: str, table_root: str, checkpoi
     return sink
 
 
-def scrape_row_counts_stream(rows: DataFrame) -> DataFrame:
-    """Streaming copies and late copies per distinct row of each scrape."""
+def scrape_row_counts(rows: DataFrame) -> DataFrame:
+    """Copies and late copies per distinct row of each scrape."""
     late = F.col("received_at") > F.col("scraped_at") + F.expr(LATE_AFTER)
     return (rows.withColumn("scrape_date", F.to_date("scraped_at"))
             .groupBy(*SCRAPE_ROW_KEYS)
             .agg(F.count(F.lit(1)).alias("copies"), F.count_if(late).alias("late_copies")))
 
 
+def add_row_counts(counts: DataFrame) -> DataFrame:
+    """One row per distinct row of each scrape, from the counts of several batches."""
+    return counts.groupBy(*SCRAPE_ROW_KEYS).agg(
+        F.sum("copies").alias("copies"), F.sum("late_copies").alias("late_copies"))
+
+
 def run_scrape_day_counts(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> VersionedUpsertSink:
+                          max_files_per_trigger: int | None = None) -> PartsSink:
     """Keep per-row copy counts current; :func:`scrape_day_counts` rolls them up."""
     rows = stream_table(spark, folder, "scraped_regencies", SCRAPED_REGENCIES, max_files_per_trigger)
-    sink = VersionedUpsertSink(table_root, SCRAPE_ROW_KEYS)
-    writer = scrape_row_counts_stream(rows).writeStream.outputMode("update").foreachBatch(sink)
-    run_until_caught_up(writer, checkpoint)
+    sink = PartsSink(table_root, SCRAPE_ROW_COUNTS, scrape_row_counts, add_row_counts)
+    run_until_caught_up(rows.writeStream.foreachBatch(sink), checkpoint)
     return sink
 
 

@@ -1,6 +1,9 @@
-"""An exactly-once upsert sink for ``foreachBatch``: a table of versions.
+"""Exactly-once sinks for ``foreachBatch``: a table of versions, and a table of parts.
 
-Each micro-batch writes version ``batch=<id>`` built from the latest
+:class:`VersionedUpsertSink` is for tables with few keys, :class:`PartsSink`
+for those that grow with the stream.
+
+In a table of versions each micro-batch writes version ``batch=<id>`` built from the latest
 committed version with a smaller id plus the batch's rows, and then records
 a commit. A batch that is replayed after a failure rebuilds the same
 version from the same base, so no row is lost or applied twice; readers
@@ -9,6 +12,7 @@ only see versions that have a commit.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -66,6 +70,50 @@ class VersionedUpsertSink:
         return spark.read.parquet(f"{self.root}/batch={commits[-1]}")
 
 
+class PartsSink:
+    """Keep what each batch adds as a part below ``root``; readers merge the parts.
+
+    ``prepare`` turns a batch into a part, ``merge`` brings the rows of several
+    parts together. A batch writes its own rows only, and needs no streaming
+    state. A part counts once a commit names it, and a batch that is replayed
+    after its commit is left out, so no row is lost or applied twice. The
+    table belongs to one checkpoint, whose batch ids it uses.
+    """
+
+    COMMITS = "batch long, part string"
+
+    def __init__(self, root: str, schema: str, prepare: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame]):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.prepare = prepare
+        self.merge = merge
+
+    def _parts(self, spark: SparkSession) -> dict[int, str]:
+        try:
+            rows = spark.read.schema(self.COMMITS).json(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return {}
+        return {r.batch: f"{self.root}/{r.part}" for r in rows}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in self._parts(spark):
+            return
+        part = f"part-{batch_id}-{uuid.uuid4().hex[:12]}"
+        self.prepare(batch).write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        (spark.createDataFrame([(int(batch_id), part)], self.COMMITS).coalesce(1)
+         .write.mode("append").json(f"{self.root}/_commits"))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The rows of all committed batches, merged."""
+        parts = list(self._parts(spark).values())
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*parts)
+        return rows if len(parts) == 1 else self.merge(rows)
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of ``table`` landing in ``folder``.
@@ -86,4 +134,4 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-__all__ = ["F", "VersionedUpsertSink", "run_until_caught_up", "stream_table"]
+__all__ = ["F", "PartsSink", "VersionedUpsertSink", "run_until_caught_up", "stream_table"]

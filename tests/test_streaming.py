@@ -2,6 +2,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from regiostat.operators.cleaning import clean_regencies
@@ -12,6 +14,7 @@ from regiostat.sources.geo import geo_regencies_lookup
 from regiostat.sources.html_tables import page_rows
 from regiostat.sources.tables import read_table
 from regiostat.streaming import jobs
+from regiostat.streaming.sink import PartsSink
 from tests.oracle_compare import assert_same_rows
 
 
@@ -102,3 +105,41 @@ def test_scrape_day_counts_stream_reads_table_folders(spark, sf0001):
     expected = _day_counts(read_table(spark, sf0001, "scraped_regencies"))
     assert expected.count() > 0
     _same(stream_scrape_day_counts(spark, root, 1), expected)
+
+
+def test_scrape_day_counts_stream_keeps_no_state_and_survives_stops(spark, sf0001, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    work = tempfile.mkdtemp(prefix="stream-state-")
+    # Each row comes twice, in different files, so that copies meet across batches.
+    for name in ("scraped_regencies_a", "scraped_regencies_b"):
+        _split(os.path.join(sf0001, "scraped_regencies.parquet"), folder, name, "received_at", 2)
+    apply = PartsSink.__call__
+
+    def stop_before_commit(sink, batch, batch_id):
+        if batch_id == 1:
+            sink.prepare(batch).write.parquet(f"{sink.root}/part-1-unfinished")
+            raise RuntimeError("stopped before the commit")
+        apply(sink, batch, batch_id)
+
+    def stop_after_commit(sink, batch, batch_id):
+        apply(sink, batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped after the commit")
+
+    for stop in (stop_before_commit, stop_after_commit):
+        monkeypatch.setattr(PartsSink, "__call__", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            jobs.run_scrape_day_counts(spark, folder, f"{work}/t", f"{work}/c", 1)
+    monkeypatch.setattr(PartsSink, "__call__", apply)
+    sink = jobs.run_scrape_day_counts(spark, folder, f"{work}/t", f"{work}/c", 1)
+    raw = read_table(spark, sf0001, "scraped_regencies")
+    _same(jobs.scrape_day_counts(sink.current(spark)), _day_counts(raw.unionAll(raw)))
+    assert not os.path.exists(f"{work}/c/state")
+
+
+def test_scrape_day_counts_stream_without_files_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="stream-in-")
+    os.mkdir(os.path.join(root, "scraped_regencies.parquet"))
+    counts = stream_scrape_day_counts(spark, root)
+    assert counts.columns == ["source_id", "scrape_date", "rows", "distinct_rows", "late_rows"]
+    assert counts.count() == 0
